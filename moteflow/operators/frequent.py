@@ -52,34 +52,39 @@ def pane_counts(values: DataFrame, slide="30 seconds") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.max("read_time").alias("last_ts")))
 
 
-def _expand(panes: DataFrame, size_us: int, slide_us: int, per_window: int) -> DataFrame:
-    """Each pane row once per window that holds the pane."""
-    offsets = F.sequence(F.lit(0), F.lit(per_window - 1))
+def expand_to_windows(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
+    """Each pane row once per window that holds the pane, as ``window_us``."""
+    offsets = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
     return (panes.withColumn("_i", F.explode(offsets))
             .withColumn("window_us", F.col("pane_us") - F.col("_i").cast("long") * F.lit(slide_us)).drop("_i"))
 
 
-def _window_bounds(df: DataFrame, size_us: int) -> DataFrame:
+def with_window_bounds(df: DataFrame, size_us: int) -> DataFrame:
     return df.withColumn("window_start", F.timestamp_micros(F.col("window_us"))).withColumn(
         "window_end", F.timestamp_micros(F.col("window_us") + F.lit(size_us)))
 
 
-def window_value_counts(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE) -> DataFrame:
-    """Per window and value present in it: ``n``, plus the value's latest time.
+def window_value_rows(panes: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE) -> DataFrame:
+    """Merge pane counts into per window and value counts, plus the value's latest time.
 
     Pane rows are grouped by value before expansion, so each value's windows
     are summed where its panes already sit; a hot value costs at most
     panes x windows-per-pane rows in one task, independent of its readings.
     """
-    size_us, slide_us, m = _steps(size, slide)
-    panes = pane_counts(values, slide).repartition("measurement")
-    counted = (_expand(panes, size_us, slide_us, m)
+    size_us, slide_us, _ = _steps(size, slide)
+    counted = (expand_to_windows(panes.repartition("measurement"), size_us, slide_us)
                .groupBy("window_us", "measurement")
                .agg(F.sum("n").cast("bigint").alias("n"), F.max("last_ts").alias("last_ts")))
-    return _window_bounds(counted, size_us)
+    return with_window_bounds(counted, size_us)
+
+
+def window_value_counts(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE) -> DataFrame:
+    """Per window and value present in it: ``n``, plus the value's latest time."""
+    return window_value_rows(pane_counts(values, slide), size, slide)
 
 
-def _with_window_totals(counted: DataFrame) -> DataFrame:
+def with_window_totals(counted: DataFrame) -> DataFrame:
+    """Add each window's ``total``, ``n_distinct`` and ``window_last_ts``."""
     w = Window.partitionBy("window_us")
     return (counted.withColumn("total", F.sum("n").over(w).cast("bigint"))
             .withColumn("n_distinct", F.count(F.lit(1)).over(w).cast("bigint"))
@@ -98,30 +103,32 @@ def window_distinct_values(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_S
 
 def window_relative_frequency(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE) -> DataFrame:
     """Each value's share of its window's readings."""
-    counted = _with_window_totals(window_value_counts(values, size, slide))
+    counted = with_window_totals(window_value_counts(values, size, slide))
     return counted.select("window_start", "window_end", "measurement",
                           (F.col("n") / F.col("total")).alias("frequency"))
 
 
-def frequent_values(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, k: float = 5) -> DataFrame:
-    """Values with ``n * n_distinct > k * total`` in each window (merged counts)."""
-    counted = _with_window_totals(window_value_counts(values, size, slide))
-    return (counted.where(F.col("n") * F.col("n_distinct") > F.lit(k) * F.col("total"))
-            .select("window_start", "window_end", "measurement", "n", "total", "n_distinct",
-                    (F.col("n") / F.col("total")).alias("frequency"),
-                    F.col("window_last_ts").alias("last_ts")))
+FREQUENT_COLUMNS = ("window_start", "window_end", "measurement", "n", "total", "n_distinct",
+                    "frequency", "last_ts")
 
 
-def frequent_values_per_batch(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
-                              k: float = 5) -> DataFrame:
-    """Literal per-batch counting: each pane's value counts stand alone.
+def frequent_from_panes(panes: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, k: float = 5,
+                        per_batch: bool = False) -> DataFrame:
+    """Frequent values of every window, from pane counts ``(pane_us, measurement, n, last_ts)``.
 
-    ``n_distinct`` is the number of (pane, value) pairs in the window; only
-    windows whose last pane holds a reading count, and ``last_ts`` is the
-    latest time in that last pane.
+    Merged counting sums a value's panes in each window.  Per-batch counting
+    lets each pane's counts stand alone: ``n_distinct`` is the number of
+    (pane, value) pairs in the window, only windows whose last pane holds a
+    reading count, and ``last_ts`` is the latest time in that last pane.
     """
-    size_us, slide_us, m = _steps(size, slide)
-    rows = _expand(pane_counts(values, slide), size_us, slide_us, m)
+    size_us, slide_us, _ = _steps(size, slide)
+    if not per_batch:
+        counted = with_window_totals(window_value_rows(panes, size, slide))
+        return (counted.where(F.col("n") * F.col("n_distinct") > F.lit(k) * F.col("total"))
+                .select("window_start", "window_end", "measurement", "n", "total", "n_distinct",
+                        (F.col("n") / F.col("total")).alias("frequency"),
+                        F.col("window_last_ts").alias("last_ts")))
+    rows = expand_to_windows(panes, size_us, slide_us)
     w = Window.partitionBy("window_us")
     last_pane = F.col("window_us") + F.lit(size_us - slide_us)
     rows = (rows.withColumn("total", F.sum("n").over(w).cast("bigint"))
@@ -129,12 +136,23 @@ def frequent_values_per_batch(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAUL
             .withColumn("last_ts", F.max(F.when(F.col("pane_us") == last_pane, F.col("last_ts"))).over(w)))
     rows = rows.where(F.col("last_ts").isNotNull()
                       & (F.col("n") * F.col("n_distinct") > F.lit(k) * F.col("total")))
-    return _window_bounds(rows, size_us).select(
+    return with_window_bounds(rows, size_us).select(
         F.timestamp_micros(F.col("pane_us")).alias("pane_start"), "window_start", "window_end",
         "measurement", F.col("n").cast("bigint").alias("n"), "total", "n_distinct",
         (F.col("n") / F.col("total")).alias("frequency"), "last_ts")
 
 
+def frequent_values(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, k: float = 5) -> DataFrame:
+    """Values with ``n * n_distinct > k * total`` in each window (merged counts)."""
+    return frequent_from_panes(pane_counts(values, slide), size, slide, k)
+
+
+def frequent_values_per_batch(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
+                              k: float = 5) -> DataFrame:
+    """Literal per-batch counting: each slide-sized pane's value counts stand alone."""
+    return frequent_from_panes(pane_counts(values, slide), size, slide, k, per_batch=True)
+
+
 def latest_window(values: DataFrame, last_time: Column, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
                   k: float = 5) -> DataFrame:
     """Frequent values of the one window that ends with the pane holding ``last_time``.
@@ -177,10 +195,10 @@ def approx_distinct_per_window(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAU
     panes = (values.select(align_micros(F.col("read_time"), slide_us).alias("pane_us"), "measurement")
              .groupBy("pane_us")
              .agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg(_tenths(F.col("measurement")), lg_k).alias("sk")))
-    per_window = (_expand(panes, size_us, slide_us, m).groupBy("window_us")
+    per_window = (expand_to_windows(panes, size_us, slide_us).groupBy("window_us")
                   .agg(F.sum("n").cast("bigint").alias("total"),
                        F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("bigint").alias("n_distinct")))
-    return _window_bounds(per_window, size_us).select("window_start", "window_end", "total", "n_distinct")
+    return with_window_bounds(per_window, size_us).select("window_start", "window_end", "total", "n_distinct")
 
 
 def approx_frequent_values(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, k: float = 5,

@@ -70,6 +70,10 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rel: fl
     got = spark_df.toPandas()
     want = con.execute(sql).fetchdf()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    for col in got.columns:
+        sample = got[col].dropna()
+        if len(sample) and isinstance(sample.iloc[0], dt.date) and not isinstance(sample.iloc[0], dt.datetime):
+            want[col] = pd.to_datetime(want[col]).dt.date
     g = sorted(_rows(got), key=_key)
     w = sorted(_rows(want), key=_key)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"

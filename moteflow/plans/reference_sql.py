@@ -400,8 +400,6 @@ SELECT read_time, sensor_id, sensor_type, measurement, voltage FROM parsed WHERE
 STANDALONE_STATS_STREAM = f"""WITH {_tagged(True)}
 SELECT read_time, sensor_id, sensor_type, measurement, voltage FROM parsed WHERE reason IS NULL"""
 
-BACKEND_COMBINED_RESTART = BACKEND_INGEST_STREAM
-
 
 def _slot_stream(allow_extra: bool) -> str:
     return f"""WITH {_tagged(allow_extra)}

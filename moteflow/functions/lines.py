@@ -1,16 +1,22 @@
-"""Column expressions that turn sensor text lines into typed readings.
+"""Parse sensor text lines and feed records into typed readings.
 
 A raw line is ``date time key measurement voltage``; a tagged line puts the
-sensor-type tag in front of it.  Everything here is a plain Spark column
-expression, so parsing runs inside whole-stage codegen and never leaves the
-JVM.  Each parser returns a struct whose ``reason`` field is null for a good
-line and otherwise names the first check the line fails, so one pass over the
-input feeds both the readings table and its rejects.
+sensor-type tag in front of it; a feed record carries a raw line as UTF-8
+bytes.  Each parser adds one struct column whose ``reason`` field is null
+for a good line and otherwise names the first check the line fails, so a
+single pass over the input feeds both the readings table and its rejects.
+
+Everything is built from Spark column expressions, so parsing stays inside
+whole-stage codegen.  The work is staged over several projections: each
+intermediate (the field array, the field texts, the parsed values) is
+referenced by more than one later check, so Catalyst keeps it as its own
+projection and computes it once per row rather than inlining it into every
+branch of the checks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Date and time after the bare-dot repair: 1 to 6 fraction digits are required.
@@ -25,6 +31,9 @@ INTEGER_PATTERN = r"^\d+$"
 # Reasons, in the order the checks run.
 RAW_REASONS = ("fields", "time", "key", "type", "measurement", "voltage")
 TAGGED_REASONS = ("fields", "tag", "time", "key", "type", "measurement", "voltage", "mismatch")
+TOPIC_REASONS = ("encoding", "fields", "time", "key", "type", "measurement", "voltage", "mismatch")
+
+_P = "_parse_"
 
 
 def strip_blanks(line: Column) -> Column:
@@ -42,113 +51,119 @@ def repair_bare_dot(time_text: Column) -> Column:
     return F.regexp_replace(time_text, r"\.$", ".000")
 
 
-def parse_timestamp(date_text: Column, time_text: Column) -> Column:
-    """Parse ``yyyy-MM-dd`` and ``HH:mm:ss.f`` (1-6 fraction digits) as a UTC time.
+def utc_timestamp(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.f`` text (already checked) read as a UTC time; null if impossible."""
+    return F.try_make_timestamp(
+        F.substring(text, 1, 4).try_cast("int"), F.substring(text, 6, 2).try_cast("int"),
+        F.substring(text, 9, 2).try_cast("int"), F.substring(text, 12, 2).try_cast("int"),
+        F.substring(text, 15, 2).try_cast("int"), F.substring(text, 18, 9).try_cast("decimal(8,6)"),
+        F.lit("UTC"))
 
-    The text must match the layout exactly; impossible dates and times
-    (February 30th, hour 25) give null.  The fields are read as UTC whatever
-    the session time zone is.
-    """
-    text = F.concat_ws(" ", date_text, repair_bare_dot(time_text))
-    stamp = F.try_make_timestamp(
-        F.substring(text, 1, 4).cast("int"),
-        F.substring(text, 6, 2).cast("int"),
-        F.substring(text, 9, 2).cast("int"),
-        F.substring(text, 12, 2).cast("int"),
-        F.substring(text, 15, 2).cast("int"),
-        F.substring(text, 18, 9).cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(text.rlike(TIME_PATTERN), stamp)
 
+def finite_number(text: Column, value: Column) -> Column:
+    """``value`` (``text`` cast to double) when ``text`` is a decimal number and finite."""
+    return F.when(text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
-def parse_finite(text: Column) -> Column:
-    """A decimal number as a double; null if malformed, NaN or out of range."""
-    value = text.try_cast("double")
-    return F.when(
-        text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))),
-        value,
-    )
 
+def _c(name: str) -> Column:
+    return F.col(_P + name)
 
-def key_sensor(key: Column) -> Column:
-    """Sensor number of a ``<sensor>-<type>`` key, or null."""
-    return F.when(key.rlike(KEY_PATTERN), F.substring_index(key, "-", 1).try_cast("bigint"))
-
-
-def key_type(key: Column) -> Column:
-    """Type number of a ``<sensor>-<type>`` key, or null."""
-    return F.when(key.rlike(KEY_PATTERN), F.substring_index(key, "-", -1).try_cast("bigint"))
-
-
-def _reading(fields: Column, first: int, lead_checks: list[tuple[Column, str]],
-             tail_checks: list[tuple[Column, str]], extra: dict[str, Column]) -> Column:
-    date_text = F.get(fields, first)
-    time_text = F.get(fields, first + 1)
-    key = F.get(fields, first + 2)
-    read_time = parse_timestamp(date_text, time_text)
-    sensor_id = key_sensor(key)
-    type_no = key_type(key)
-    measurement = parse_finite(F.get(fields, first + 3))
-    voltage = parse_finite(F.get(fields, first + 4))
-    checks = lead_checks + [
-        (read_time.isNull(), "time"),
-        (sensor_id.isNull() | type_no.isNull(), "key"),
-        (~type_no.between(0, 3), "type"),
-        (measurement.isNull(), "measurement"),
-        (voltage.isNull(), "voltage"),
-    ] + tail_checks
+
+def _stage(df: DataFrame, **cols: Column) -> DataFrame:
+    return df.withColumns({_P + k: v for k, v in cols.items()})
+
+
+def _parse_reading(df: DataFrame, first: int, lead: list[tuple[Column, str]],
+                   tail: list[tuple[Column, str]], out: str) -> DataFrame:
+    """Parse the five raw-line fields starting at ``first`` of the staged field array."""
+    f = _c("fields")
+    df = _stage(df, date=F.get(f, first), time=F.get(f, first + 1), key=F.get(f, first + 2),
+                mtext=F.get(f, first + 3), vtext=F.get(f, first + 4))
+    df = _stage(df, ttext=F.concat_ws(" ", _c("date"), repair_bare_dot(_c("time"))),
+                key_ok=_c("key").rlike(KEY_PATTERN),
+                mval=_c("mtext").try_cast("double"), vval=_c("vtext").try_cast("double"))
+    df = _stage(
+        df,
+        read_time=F.when(_c("ttext").rlike(TIME_PATTERN), utc_timestamp(_c("ttext"))),
+        sensor_id=F.when(_c("key_ok"), F.substring_index(_c("key"), "-", 1).try_cast("bigint")),
+        type_no=F.when(_c("key_ok"), F.substring_index(_c("key"), "-", -1).try_cast("bigint")),
+        type_text=F.substring_index(_c("key"), "-", -1),
+        measurement=finite_number(_c("mtext"), _c("mval")),
+        voltage=finite_number(_c("vtext"), _c("vval")),
+    )
+    checks = lead + [
+        (_c("read_time").isNull(), "time"),
+        (_c("sensor_id").isNull() | _c("type_no").isNull(), "key"),
+        (~_c("type_no").between(0, 3), "type"),
+        (_c("measurement").isNull(), "measurement"),
+        (_c("voltage").isNull(), "voltage"),
+    ] + tail
     reason = None
     for cond, name in reversed(checks):
         reason = F.when(cond, F.lit(name)) if reason is None else F.when(cond, F.lit(name)).otherwise(reason)
-    return F.struct(
-        read_time.alias("read_time"),
-        sensor_id.alias("sensor_id"),
-        type_no.cast("int").alias("sensor_type"),
-        F.substring_index(key, "-", -1).alias("type_text"),
-        measurement.alias("measurement"),
-        voltage.alias("voltage"),
-        *[c.alias(n) for n, c in extra.items()],
-        reason.alias("reason"),
-    )
+    parsed = F.struct(
+        _c("read_time").alias("read_time"), _c("sensor_id").alias("sensor_id"),
+        _c("type_no").cast("int").alias("sensor_type"), _c("type_text").alias("type_text"),
+        _c("measurement").alias("measurement"), _c("voltage").alias("voltage"), reason.alias("reason"))
+    scratch = [c for c in df.columns if c.startswith(_P)]
+    return df.withColumn(out, parsed).drop(*scratch)
 
 
-def parse_raw_line(line: Column) -> Column:
-    """Parse a five-field raw line into a reading struct with a ``reason``."""
-    fields = split_fields(strip_blanks(line))
-    return _reading(fields, 0, [(F.size(fields) != 5, "fields")], [], {})
+def with_raw_reading(df: DataFrame, line: str = "line", out: str = "p") -> DataFrame:
+    """Add struct ``out``: the five-field raw line in column ``line`` parsed, with a ``reason``."""
+    df = _stage(df, fields=split_fields(strip_blanks(F.col(line))))
+    return _parse_reading(df, 0, [(F.size(_c("fields")) != 5, "fields")], [], out)
 
 
-def parse_tagged_line(line: Column, allow_extra_fields: bool = False) -> Column:
-    """Parse ``<tag> <raw line>`` into a reading struct with a ``reason``.
+def with_tagged_reading(df: DataFrame, line: str = "line", allow_extra_fields: bool = False,
+                        out: str = "p") -> DataFrame:
+    """Add struct ``out``: the tagged line ``<tag> <raw line>`` parsed, with a ``reason``.
 
     With ``allow_extra_fields`` a line longer than six fields is judged on its
     first six, as the standalone statistics job does with the older
     eight-field layout.
     """
-    fields = split_fields(strip_blanks(line))
-    n = F.size(fields)
+    df = _stage(df, fields=split_fields(strip_blanks(F.col(line))))
+    df = _stage(df, tag_text=F.get(_c("fields"), 0))
+    df = _stage(df, tag=F.when(_c("tag_text").rlike(INTEGER_PATTERN), _c("tag_text").try_cast("bigint")))
+    n = F.size(_c("fields"))
     bad_count = (n < 6) if allow_extra_fields else (n != 6)
-    tag_text = F.get(fields, 0)
-    tag = F.when(tag_text.rlike(INTEGER_PATTERN), tag_text.try_cast("bigint"))
-    lead = [(bad_count, "fields"), (tag.isNull() | ~tag.between(0, 3), "tag")]
-    type_no = key_type(F.get(fields, 3))
-    tail = [(type_no != tag, "mismatch")]
-    return _reading(fields, 1, lead, tail, {"tag": tag.cast("int")})
+    lead = [(bad_count, "fields"), (_c("tag").isNull() | ~_c("tag").between(0, 3), "tag")]
+    tail = [(_c("type_no") != _c("tag"), "mismatch")]
+    return _parse_reading(df, 1, lead, tail, out)
 
 
-def parse_topic_value(topic: Column, value: Column) -> Column:
-    """Parse a feed-topic record (UTF-8 raw line) into a reading struct.
+def with_topic_reading(df: DataFrame, topic: str = "topic", value: str = "value", out: str = "p") -> DataFrame:
+    """Add struct ``out``: a feed-topic record (UTF-8 raw line) parsed, with a ``reason``.
 
     The record is faulty when its bytes are not UTF-8 (``encoding``), when the
     text is not a valid raw line, or when the key's type, as text, differs
     from the topic (``mismatch``).
     """
-    text = value.cast("string")
-    fields = split_fields(strip_blanks(text))
-    lead = [(~F.is_valid_utf8(text), "encoding"), (F.size(fields) != 5, "fields")]
-    tail = [(F.substring_index(F.get(fields, 2), "-", -1) != topic, "mismatch")]
-    return _reading(fields, 0, lead, tail, {})
+    df = _stage(df, text=F.col(value).cast("string"))
+    df = _stage(df, utf8=F.is_valid_utf8(_c("text")), fields=split_fields(strip_blanks(_c("text"))))
+    lead = [(~_c("utf8"), "encoding"), (F.size(_c("fields")) != 5, "fields")]
+    tail = [(_c("type_text") != F.col(topic), "mismatch")]
+    return _parse_reading(df, 0, lead, tail, out)
+
+
+def keep_valid(parsed: DataFrame, *keep: str, out: str = "p") -> DataFrame:
+    """Rows that parsed cleanly: ``keep`` columns plus the flattened reading fields.
+
+    The split is a generator over a zero-or-one element array rather than a
+    filter: a filter on the reason would be pushed below the staged
+    projections with the whole parse inlined into it, and so recomputed
+    for every check.
+    """
+    good = F.filter(F.array(F.col(out)), lambda p: p["reason"].isNull())
+    return parsed.select(*keep, F.inline(good)).drop("reason")
+
+
+def keep_faulty(parsed: DataFrame, *keep: str, out: str = "p") -> DataFrame:
+    """Rows that failed a check: ``keep`` columns plus the first failing ``reason``."""
+    row = F.struct(*[F.col(k) for k in keep], F.col(out)["reason"].alias("reason"))
+    bad = F.filter(F.array(row), lambda r: r["reason"].isNotNull())
+    return parsed.select(F.inline(bad))
 
 
 def tag_topic_record(topic: Column, value: Column) -> Column:

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moteflow.functions.lines import strip_blanks, tag_topic_record
+from moteflow.functions.lines import keep_valid, strip_blanks, tag_topic_record
 from moteflow.functions.timeparts import MICROS_PER_SECOND, seconds
 from moteflow.operators.parse import parse_raw
 
@@ -45,9 +45,8 @@ def sort_clean(raw: DataFrame) -> DataFrame:
     ``seq`` orders by read time, then ``line_no``; repeated lines stay, each
     under its own line number.
     """
-    kept = (parse_raw(raw).where(F.col("p.reason").isNull())
-            .select("line_no", strip_blanks(F.col("line")).alias("line"), F.col("p.read_time").alias("read_time"),
-                    F.col("p.type_text").alias("type_text")))
+    kept = (keep_valid(parse_raw(raw), "line_no", "line")
+            .select("line_no", strip_blanks(F.col("line")).alias("line"), "read_time", "type_text"))
     return number_in_order(kept, "read_time", "line_no")
 
 

@@ -10,19 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moteflow.functions.lines import parse_raw_line, parse_tagged_line, parse_topic_value
+from moteflow.functions.lines import (
+    keep_faulty,
+    keep_valid,
+    with_raw_reading,
+    with_tagged_reading,
+    with_topic_reading,
+)
 
 READING_COLUMNS = ("read_time", "sensor_id", "sensor_type", "measurement", "voltage")
 
 
 def _readings(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    return (parsed.where(F.col("p.reason").isNull())
-            .select(*keys, *[F.col(f"p.{c}").alias(c) for c in READING_COLUMNS]))
+    return keep_valid(parsed, *keys).select(*keys, *READING_COLUMNS)
 
 
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Raw feed rows ``(line_no, line)`` with the parsed struct ``p``."""
-    return raw.select("line_no", "line", parse_raw_line(F.col("line")).alias("p"))
+    return with_raw_reading(raw.select("line_no", "line"))
 
 
 def raw_readings(raw: DataFrame) -> DataFrame:
@@ -32,13 +37,12 @@ def raw_readings(raw: DataFrame) -> DataFrame:
 
 def raw_rejects(raw: DataFrame) -> DataFrame:
     """Faulty raw lines, untouched, with the first failing check."""
-    return (parse_raw(raw).where(F.col("p.reason").isNotNull())
-            .select("line_no", "line", F.col("p.reason").alias("reason")))
+    return keep_faulty(parse_raw(raw), "line_no", "line")
 
 
 def parse_tagged(landed: DataFrame, allow_extra_fields: bool = False) -> DataFrame:
     """Landed rows with the parsed struct ``p`` of their tagged line."""
-    return landed.withColumn("p", parse_tagged_line(F.col("line"), allow_extra_fields))
+    return with_tagged_reading(landed, "line", allow_extra_fields)
 
 
 def tagged_readings(landed: DataFrame, allow_extra_fields: bool = False,
@@ -50,13 +54,12 @@ def tagged_readings(landed: DataFrame, allow_extra_fields: bool = False,
 def tagged_rejects(landed: DataFrame, allow_extra_fields: bool = False,
                    keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Faulty tagged lines, untouched, with the first failing check."""
-    return (parse_tagged(landed, allow_extra_fields).where(F.col("p.reason").isNotNull())
-            .select(*keys, "line", F.col("p.reason").alias("reason")))
+    return keep_faulty(parse_tagged(landed, allow_extra_fields), *keys, "line")
 
 
 def parse_topics(records: DataFrame) -> DataFrame:
     """Feed-topic records with the parsed struct ``p`` of their value."""
-    return records.withColumn("p", parse_topic_value(F.col("topic"), F.col("value")))
+    return with_topic_reading(records)
 
 
 def topic_readings(records: DataFrame) -> DataFrame:
@@ -66,5 +69,4 @@ def topic_readings(records: DataFrame) -> DataFrame:
 
 def topic_rejects(records: DataFrame) -> DataFrame:
     """Topic records that cannot become readings, with the first failing check."""
-    return (parse_topics(records).where(F.col("p.reason").isNotNull())
-            .select("topic", "partition", "offset", F.col("p.reason").alias("reason")))
+    return keep_faulty(parse_topics(records), "topic", "partition", "offset")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moteflow.functions.domain import TEMPERATURE
-from moteflow.functions.lines import parse_tagged_line
+from moteflow.functions.lines import keep_faulty, keep_valid, with_tagged_reading
 from moteflow.functions.numbers import round_tenth
 from moteflow.functions.timeparts import MICROS_PER_SECOND, seconds, slot_of_day, utc_day
 from moteflow.operators import frequent as freq
@@ -58,18 +58,16 @@ def with_trigger(writer, trigger):
 
 def parse_landed(lines: DataFrame, allow_extra_fields: bool = False) -> DataFrame:
     """Parse a stream (or table) of landed lines; keeps ``line`` and adds struct ``p``."""
-    return lines.select("line", parse_tagged_line(F.col("line"), allow_extra_fields).alias("p"))
+    return with_tagged_reading(lines.select("line"), "line", allow_extra_fields)
 
 
 def readings_of(parsed: DataFrame) -> DataFrame:
     """Valid parsed lines as readings with their event ``day``."""
-    return (parsed.where(F.col("p.reason").isNull())
-            .select(*[F.col(f"p.{c}").alias(c) for c in READING_COLUMNS])
-            .withColumn("day", utc_day(F.col("read_time"))))
+    return keep_valid(parsed).select(*READING_COLUMNS).withColumn("day", utc_day(F.col("read_time")))
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("p.reason").isNotNull()).select("line", F.col("p.reason").alias("reason"))
+    return keep_faulty(parsed, "line")
 
 
 def timeslots_of(readings: DataFrame) -> DataFrame:

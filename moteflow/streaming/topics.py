@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moteflow.functions.lines import parse_topic_value, tag_topic_record
+from moteflow.functions.lines import keep_faulty, keep_valid, tag_topic_record, with_topic_reading
 from moteflow.functions.timeparts import utc_day
 from moteflow.operators.parse import READING_COLUMNS
 from moteflow.streaming.ingest import DEFAULT_TRIGGER, with_trigger, start_file_sink
@@ -40,19 +40,17 @@ def publish_to_kafka(records: DataFrame, servers: str) -> None:
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
-    return records.select("topic", "partition", "offset",
-                          parse_topic_value(F.col("topic"), F.col("value")).alias("p"))
+    return with_topic_reading(records.select("topic", "partition", "offset", "value")).drop("value")
 
 
 def record_readings(parsed: DataFrame) -> DataFrame:
-    return (parsed.where(F.col("p.reason").isNull())
-            .select("topic", "partition", "offset", *[F.col(f"p.{c}").alias(c) for c in READING_COLUMNS])
+    keys = ("topic", "partition", "offset")
+    return (keep_valid(parsed, *keys).select(*keys, *READING_COLUMNS)
             .withColumn("day", utc_day(F.col("read_time"))))
 
 
 def record_rejects(parsed: DataFrame) -> DataFrame:
-    return (parsed.where(F.col("p.reason").isNotNull())
-            .select("topic", "partition", "offset", F.col("p.reason").alias("reason")))
+    return keep_faulty(parsed, "topic", "partition", "offset")
 
 
 def start_topic_ingest(records: DataFrame, readings_path: str, rejects_path: str, checkpoint_root: str,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from moteflow.functions.numbers import round_tenth
 from moteflow.functions.timeparts import MICROS_PER_SECOND, align_micros, seconds
+from moteflow.operators.readings import latest_time
 
 DEFAULT_SIZE = "1 hour"
 DEFAULT_SLIDE = "30 seconds"
@@ -224,7 +225,7 @@ def approx_frequent_values(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_S
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The newest stored snapshot, one frequency per value from its last stored row."""
-    newest = snapshots.select(F.max("snap_time")).scalar()
+    newest = latest_time(snapshots, "snap_time")
     return (snapshots.where(F.col("snap_time") == newest)
             .groupBy("measurement")
             .agg(F.max_by("frequency", "doc_id").alias("frequency"), F.max("snap_time").alias("snap_time")))

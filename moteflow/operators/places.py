@@ -29,37 +29,46 @@ def location_lines(locations: DataFrame) -> DataFrame:
 
     A line is valid when, trimmed of blanks and carriage returns, it has
     exactly three single-space-separated fields: an integer sensor and two
-    decimal coordinates.
+    decimal coordinates.  The field array and texts are staged in their own
+    projections so each is computed once per line.
     """
-    fields = F.split(strip_blanks(F.col("line")), " ")
-    sensor_text, x_text, y_text = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
-    sensor = F.when(sensor_text.rlike(INTEGER_PATTERN), sensor_text.try_cast("bigint"))
-    x = F.when(x_text.rlike(DECIMAL_PATTERN), x_text.try_cast("double"))
-    y = F.when(y_text.rlike(DECIMAL_PATTERN), y_text.try_cast("double"))
-    space_id = space_of_file(F.col("file_name"))
+    df = locations.select("file_name", "line",
+                          space_of_file(F.col("file_name")).alias("space_id"),
+                          F.split(strip_blanks(F.col("line")), " ").alias("_loc_fields"))
+    f = F.col("_loc_fields")
+    df = df.withColumns({"_loc_n": F.size(f), "_loc_s": F.get(f, 0), "_loc_x": F.get(f, 1),
+                         "_loc_y": F.get(f, 2)})
+    df = df.withColumns({
+        "sensor_id": F.when(F.col("_loc_s").rlike(INTEGER_PATTERN), F.col("_loc_s").try_cast("bigint")),
+        "x": F.when(F.col("_loc_x").rlike(DECIMAL_PATTERN), F.col("_loc_x").try_cast("double")),
+        "y": F.when(F.col("_loc_y").rlike(DECIMAL_PATTERN), F.col("_loc_y").try_cast("double")),
+    })
     reason = (
-        F.when(space_id.isNull(), "file")
-        .when(F.size(fields) != 3, "fields")
-        .when(sensor.isNull(), "sensor")
-        .when(x.isNull(), "x")
-        .when(y.isNull(), "y")
-    )
-    return locations.select(
-        "file_name", "line", space_id.alias("space_id"), sensor.alias("sensor_id"),
-        x.alias("x"), y.alias("y"), reason.alias("reason"),
+        F.when(F.col("space_id").isNull(), "file")
+        .when(F.col("_loc_n") != 3, "fields")
+        .when(F.col("sensor_id").isNull(), "sensor")
+        .when(F.col("x").isNull(), "x")
+        .when(F.col("y").isNull(), "y")
     )
+    return df.select("file_name", "line", "space_id", "sensor_id", "x", "y", reason.alias("reason"))
+
+
+def _split_by_reason(lines: DataFrame, valid: bool, columns: list[str]) -> DataFrame:
+    # A generator over a zero-or-one element array, not a filter, so that the
+    # parse is not inlined into a pushed-down predicate.
+    row = F.struct(*columns, "reason")
+    keep = F.filter(F.array(row), lambda r: r["reason"].isNull() if valid else r["reason"].isNotNull())
+    return lines.select(F.inline(keep)).select(*columns, *([] if valid else ["reason"]))
 
 
 def valid_locations(locations: DataFrame) -> DataFrame:
     """Valid location lines as ``(sensor_id, space_id, x, y)``; repeats are kept."""
-    return (location_lines(locations).where(F.col("reason").isNull())
-            .select("sensor_id", "space_id", "x", "y"))
+    return _split_by_reason(location_lines(locations), True, ["sensor_id", "space_id", "x", "y"])
 
 
 def faulty_locations(locations: DataFrame) -> DataFrame:
     """Location lines that place no sensor, with the first reason each fails."""
-    return (location_lines(locations).where(F.col("reason").isNotNull())
-            .select("file_name", "line", "reason"))
+    return _split_by_reason(location_lines(locations), False, ["file_name", "line"])
 
 
 def placements(locations: DataFrame) -> DataFrame:

@@ -38,12 +38,16 @@ def valid_stored(stored: DataFrame) -> DataFrame:
 
 
 def latest_time(df: DataFrame, column: str = "read_time") -> Column:
-    """The newest time in ``df`` as a scalar subquery.
+    """The newest time in ``df``, as a literal.
 
-    Spark runs the one-row aggregate first and uses the value as a constant
-    in the outer query.
+    The one-row aggregate runs first (it reads a single column, aggregating
+    partially on every partition) and only its value reaches the driver.  As
+    a literal, the trailing-period bound built from it is pushed into the
+    Parquet scan, so row groups (and date partitions) older than the period
+    are skipped.  An empty table gives a null bound, which selects nothing.
     """
-    return df.select(F.max(column)).scalar()
+    micros = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 def period_start(now: Column, days: int) -> Column:

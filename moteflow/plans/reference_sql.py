@@ -249,6 +249,20 @@ SELECT sensor_id, count(*)::BIGINT AS n_lines, count(DISTINCT space_id)::BIGINT
        min(space_id) AS chosen_space
 FROM valid_loc GROUP BY sensor_id HAVING count(*) > 1"""
 
+FAULTY_LOCATION_LINES = r"""SELECT file_name, line, reason FROM (
+    SELECT file_name, line,
+           CASE WHEN space_id IS NULL THEN 'file'
+                WHEN len(f) <> 3 THEN 'fields'
+                WHEN NOT regexp_full_match(f[1], '\d+') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'sensor'
+                WHEN NOT regexp_full_match(f[2], '[+-]?(\d+(\.\d*)?|\.\d+)') THEN 'x'
+                WHEN NOT regexp_full_match(f[3], '[+-]?(\d+(\.\d*)?|\.\d+)') THEN 'y'
+           END AS reason
+    FROM (SELECT file_name, line,
+                 TRY_CAST(regexp_extract(file_name, 'space_(\d+)\.[^/]*$', 1) AS BIGINT) AS space_id,
+                 string_split(regexp_replace(line, '^[ \r]+|[ \r]+$', '', 'g'), ' ') AS f
+          FROM mote_locations))
+WHERE reason IS NOT NULL"""
+
 UNREGISTERED_SPACES = f"""WITH {PLACES},
 located AS (SELECT DISTINCT space_id FROM loc WHERE space_id IS NOT NULL)
 SELECT l.space_id,

@@ -1,9 +1,9 @@
 """Report jobs over the stored tables: statistics, slots, frequent values.
 
 Every job takes a Spark session and the folder holding the tables and
-returns a lazy DataFrame.  The reference time "now" of a trailing period is
-the newest stored time; it is computed as a scalar subquery, so Spark runs
-that one-row aggregate first and filters with its value.
+returns a DataFrame.  The reference time "now" of a trailing period is the
+newest stored time; it is computed first as one scalar, so the period bound
+is a literal that reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -235,6 +235,11 @@ def space_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     return places.space_listing(placed, space_dim)
 
 
+def faulty_location_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Location lines that place no sensor, each with the first check it fails."""
+    return places.faulty_locations(tables.mote_locations(spark, folder))
+
+
 def duplicate_placements(spark: SparkSession, folder: str) -> DataFrame:
     return places.duplicate_placements(tables.mote_locations(spark, folder))
 

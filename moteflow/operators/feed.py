@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moteflow.functions.lines import keep_valid, strip_blanks, tag_topic_record
 from moteflow.functions.timeparts import MICROS_PER_SECOND, seconds
 from moteflow.operators.parse import parse_raw
+from moteflow.session import checkpoint_root
 
 
 def number_in_order(df: DataFrame, *order: str, name: str = "seq") -> DataFrame:
@@ -28,6 +29,7 @@ def number_in_order(df: DataFrame, *order: str, name: str = "seq") -> DataFrame:
     tagged = (df.orderBy(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
+    checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over a handful of rows.
@@ -70,6 +72,7 @@ def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame
     row per partition) gives its starting offset, and one ordered pandas scan
     per partition adds the running sum within it.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sums = tagged.groupBy("_part").agg(F.sum(value).alias("_s"))
     # One row per partition: a running sum over a handful of rows.

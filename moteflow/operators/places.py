@@ -157,6 +157,24 @@ def assign_by_hash(space_ids: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def unplaced_ids(placed_or_lines: DataFrame, id_count: int) -> DataFrame:
+    """Sensor ids 1..``id_count`` that no valid location line places yet.
+
+    An anti-join of the id range against the placements; the range is
+    generated on the executors.
+    """
+    ids = placed_or_lines.sparkSession.range(1, id_count + 1).withColumnRenamed("id", "sensor_id")
+    return ids.join(placed_or_lines.select("sensor_id").distinct(), "sensor_id", "left_anti")
+
+
+def id_faults(locations: DataFrame, id_count: int) -> DataFrame:
+    """Sensor ids listed more than once or outside 1..``id_count``, with the fault."""
+    counts = valid_locations(locations).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    fault = (F.when((F.col("sensor_id") < 1) | (F.col("sensor_id") > id_count), "range")
+             .when(F.col("n_lines") > 1, "repeated"))
+    return counts.select("sensor_id", "n_lines", fault.alias("fault")).where(F.col("fault").isNotNull())
+
+
 def attach_places(readings: DataFrame, placed: DataFrame, space_dim: DataFrame) -> DataFrame:
     """Readings with space, municipality and privacy; unplaced sensors keep nulls."""
     return (readings.join(placed.select("sensor_id", "space_id"), "sensor_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moteflow.operators import feed, parse
 from moteflow.session import utc_session
-from moteflow.sources import tables
+from moteflow.sources import sinks, tables
 
 
 def parse_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +42,21 @@ def feed_sort_clean(spark: SparkSession, folder: str) -> DataFrame:
     return feed.sort_clean(tables.raw_feed(spark, folder)).select("line_no", "line", "read_time", "seq")
 
 
+def run_feed_sort_clean(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the cleaned feed as text in event-time order; returns the kept lines."""
+    utc_session(spark)
+    cleaned = feed.sort_clean(tables.raw_feed(spark, folder))
+    sinks.write_sorted_lines(cleaned, out)
+    return cleaned.select("line_no", "line", "read_time", "seq")
+
+
+def run_feed_publish(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the cleaned feed's records to one folder per topic, in seq order."""
+    records = feed.publish_records(feed.sort_clean(tables.raw_feed(spark, folder)))
+    sinks.write_topic_records(records, out)
+    return records
+
+
 def feed_publish_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Feed-topic records of the cleaned feed, one per kept line."""
     return feed.publish_records(feed.sort_clean(tables.raw_feed(spark, folder)))

@@ -16,7 +16,7 @@ from moteflow.functions.numbers import round_tenth
 from moteflow.operators import frequent as freq
 from moteflow.operators import places, readings, slots, stats
 from moteflow.session import utc_session
-from moteflow.sources import tables
+from moteflow.sources import sinks, tables
 
 
 def _valid(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +45,8 @@ def report_stats(spark: SparkSession, folder: str, level: str, sensor_type: int
     placed, space_dim = _dims(spark, folder) if level != "city" else (None, None)
     out = stats.reading_stats(valid, placed, space_dim, now, sensor_type, level, period_days, rounded)
     key = {"space": ["space_id"], "municipality": ["municipality"], "city": []}[level]
-    return out.select(*key, "n", "min_value", "max_value", "mean_value")
+    # Report rows come in place order; the result has one row per place.
+    return out.select(*key, "n", "min_value", "max_value", "mean_value").orderBy(*key)
 
 
 def report_stats_space(spark: SparkSession, folder: str, sensor_type: int = 0, period_days: int = 7) -> DataFrame:
@@ -95,7 +96,7 @@ def report_slots(spark: SparkSession, folder: str, level: str, privacy: str | No
     key = {"space": ["space_id"], "municipality": ["municipality"], "city": []}[level]
     if privacy is None:
         key = ["privacy"] + key
-    return out.select(*key, "slot", "n", "mean_value", "label")
+    return out.select(*key, "slot", "n", "mean_value", "label").orderBy(*key, "slot")
 
 
 def report_slots_space(spark: SparkSession, folder: str, privacy: str = "public", period_days: int = 30) -> DataFrame:
@@ -235,6 +236,20 @@ def space_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     return places.space_listing(placed, space_dim)
 
 
+def run_space_dimension_load(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load the dimensions: overwrite the sensor and space tables under ``out``,
+    export the listing as text, and store the faulty lines and duplicate
+    placements for review.  Returns the listing."""
+    locations = tables.mote_locations(spark, folder)
+    placed, space_dim = _dims(spark, folder)
+    sinks.write_dimensions(placed, space_dim, out)
+    listing = places.space_listing(spark.read.parquet(f"{out}/sensors"), spark.read.parquet(f"{out}/spaces"))
+    sinks.write_listing(listing, f"{out}/listing")
+    places.faulty_locations(locations).write.mode("overwrite").parquet(f"{out}/faulty_lines")
+    places.duplicate_placements(locations).write.mode("overwrite").parquet(f"{out}/duplicates")
+    return listing
+
+
 def faulty_location_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Location lines that place no sensor, each with the first check it fails."""
     return places.faulty_locations(tables.mote_locations(spark, folder))

@@ -189,17 +189,43 @@ def approx_distinct_per_window(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAU
                                lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per window: exact readings and an HLL estimate of the distinct values.
 
-    Each pane keeps one mergeable sketch, so only one row per pane is
-    expanded into windows, whatever the number of distinct values.
+    Each pane keeps one mergeable sketch.  Panes are grouped into blocks of
+    ``size / slide`` panes aligned to multiples of the window size, so every
+    window is the tail of one block plus the head of the next.  Running
+    unions within each block (forward for heads, backward for tails) make
+    each window the union of just two sketches, instead of one per pane.
     """
     size_us, slide_us, m = _steps(size, slide)
-    panes = (values.select(align_micros(F.col("read_time"), slide_us).alias("pane_us"), "measurement")
+    panes = (values.select(align_micros(F.col("read_time"), slide_us).alias("pane_us"),
+                           _tenths(F.col("measurement")).alias("v"))
              .groupBy("pane_us")
-             .agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg(_tenths(F.col("measurement")), lg_k).alias("sk")))
-    per_window = (expand_to_windows(panes, size_us, slide_us).groupBy("window_us")
-                  .agg(F.sum("n").cast("bigint").alias("total"),
-                       F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("bigint").alias("n_distinct")))
-    return with_window_bounds(per_window, size_us).select("window_start", "window_end", "total", "n_distinct")
+             .agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("v", lg_k).alias("sk")))
+    panes = panes.select(F.floor(F.col("pane_us") / F.lit(size_us)).cast("long").alias("block"),
+                         ((F.col("pane_us") % F.lit(size_us)) / F.lit(slide_us)).cast("int").alias("pos"),
+                         "n", "sk")
+    # Every position of each block with data, and of the block before it,
+    # whose windows reach into it.
+    blocks = panes.select("block").union(panes.select((F.col("block") - 1).alias("block"))).distinct()
+    grid = (blocks.withColumn("pos", F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+            .join(panes, ["block", "pos"], "left"))
+    head = Window.partitionBy("block").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    tail = Window.partitionBy("block").orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    runs = (grid.withColumn("head_n", F.sum("n").over(head)).withColumn("head_sk", F.hll_union_agg("sk").over(head))
+            .withColumn("tail_n", F.sum("n").over(tail)).withColumn("tail_sk", F.hll_union_agg("sk").over(tail)))
+    tails = runs.select("block", "pos", "tail_n", "tail_sk")
+    heads = runs.select((F.col("block") - 1).alias("block"), (F.col("pos") + 1).alias("pos"), "head_n", "head_sk")
+    windows = tails.join(heads, ["block", "pos"], "left")
+    total = F.coalesce(F.col("tail_n"), F.lit(0)) + F.coalesce(F.col("head_n"), F.lit(0))
+    # A running union over positions without data is an empty default-size
+    # sketch; the running counts say which side actually holds readings.
+    both = F.hll_union(F.col("tail_sk"), F.col("head_sk"), True)
+    sketch = (F.when(F.coalesce(F.col("head_n"), F.lit(0)) == 0, F.col("tail_sk"))
+              .when(F.coalesce(F.col("tail_n"), F.lit(0)) == 0, F.col("head_sk")).otherwise(both))
+    start_us = F.col("block") * F.lit(size_us) + F.col("pos").cast("long") * F.lit(slide_us)
+    out = (windows.select(start_us.alias("window_us"), total.cast("bigint").alias("total"),
+                          F.hll_sketch_estimate(sketch).cast("bigint").alias("n_distinct"))
+           .where(F.col("total") > 0))
+    return with_window_bounds(out, size_us).select("window_start", "window_end", "total", "n_distinct")
 
 
 def approx_frequent_values(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, k: float = 5,

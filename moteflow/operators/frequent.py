@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moteflow.functions.numbers import round_tenth
-from moteflow.functions.timeparts import MICROS_PER_SECOND, align_micros, seconds
+from moteflow.functions.timeparts import MICROS_PER_DAY, MICROS_PER_SECOND, align_micros, seconds
 from moteflow.operators.readings import latest_time
 
 DEFAULT_SIZE = "1 hour"
@@ -68,14 +68,26 @@ def with_window_bounds(df: DataFrame, size_us: int) -> DataFrame:
 def window_value_rows(panes: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE) -> DataFrame:
     """Merge pane counts into per window and value counts, plus the value's latest time.
 
-    Pane rows are grouped by value before expansion, so each value's windows
-    are summed where its panes already sit; a hot value costs at most
-    panes x windows-per-pane rows in one task, independent of its readings.
+    Pane rows are shuffled once, by value and time bucket (a day, or the
+    window size if longer), and expanded where they land: each window is
+    summed in the bucket where it starts, so the first panes of a bucket are
+    also sent to the bucket before.  A value present in every pane (a stuck
+    sensor) is thereby split by day instead of landing in one task, and the
+    expanded rows never cross the network.
     """
     size_us, slide_us, _ = _steps(size, slide)
-    counted = (expand_to_windows(panes.repartition("measurement"), size_us, slide_us)
-               .groupBy("window_us", "measurement")
-               .agg(F.sum("n").cast("bigint").alias("n"), F.max("last_ts").alias("last_ts")))
+    bucket_us = max(MICROS_PER_DAY, size_us)
+    bucket = F.floor(F.col("pane_us") / F.lit(bucket_us)).cast("long")
+    reaches_back = F.col("pane_us") - F.lit(size_us - slide_us) < bucket * F.lit(bucket_us)
+    targets = F.when(reaches_back, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))
+    routed = (panes.withColumn("bucket", F.explode(targets))
+              .repartition("measurement", "bucket"))
+    expanded = expand_to_windows(routed, size_us, slide_us)
+    own = F.floor(F.col("window_us") / F.lit(bucket_us)).cast("long") == F.col("bucket")
+    counted = (expanded.where(own)
+               .groupBy("bucket", "measurement", "window_us")
+               .agg(F.sum("n").cast("bigint").alias("n"), F.max("last_ts").alias("last_ts"))
+               .drop("bucket"))
     return with_window_bounds(counted, size_us)
 
 

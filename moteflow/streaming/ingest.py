@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,14 +99,22 @@ class FrequentSettings:
 
 
 class FrequentUpdater:
-    """``foreachBatch`` function keeping the frequent-values table current."""
+    """``foreachBatch`` function keeping the frequent-values table current.
+
+    Time is cut into buckets one window long.  A window starting in bucket
+    ``b`` holds only panes of buckets ``b`` and ``b + 1``, and a pane of
+    bucket ``b`` lies only in windows starting in ``b - 1`` or ``b``.  Each
+    micro-batch therefore appends its pane counts (partitioned by bucket),
+    then recomputes every window starting in the buckets its panes touch
+    from the pane counts of just those buckets and the next, and stores the
+    result under its batch id.  The current table takes each bucket's rows
+    from the latest batch that recomputed it.
+    """
 
     def __init__(self, state_dir: str, settings: FrequentSettings):
         self.state_dir = state_dir
         self.settings = settings
         self.size_us = seconds(settings.size) * MICROS_PER_SECOND
-        self.slide_us = seconds(settings.slide) * MICROS_PER_SECOND
-        self.per_window = self.size_us // self.slide_us
 
     @property
     def panes_path(self) -> str:
@@ -117,42 +125,45 @@ class FrequentUpdater:
         return f"{self.state_dir}/results"
 
     @property
-    def windows_path(self) -> str:
-        return f"{self.state_dir}/windows"
+    def buckets_path(self) -> str:
+        return f"{self.state_dir}/buckets"
+
+    def _bucket(self, micros: Column) -> Column:
+        return F.floor(micros / F.lit(self.size_us)).cast("long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        s = self.settings
         values = batch.where(F.col("sensor_type") == TEMPERATURE).select(
             "read_time", round_tenth(F.col("measurement")).alias("measurement"))
         mine_path = f"{self.panes_path}/batch_id={batch_id}"
-        freq.pane_counts(values, self.settings.slide).write.mode("overwrite").parquet(mine_path)
-        mine = spark.read.parquet(mine_path)
-        touched = (freq.expand_to_windows(mine.select("pane_us").distinct(), self.size_us, self.slide_us)
-                   .select("window_us").distinct())
-        # Every pane of every touched window: the window start shifted forward.
-        needed = (freq.expand_to_windows(touched.withColumnRenamed("window_us", "pane_us"),
-                                         self.size_us, self.slide_us)
-                  .select((F.col("pane_us") * 2 - F.col("window_us")).alias("pane_us")).distinct())
-        history = (spark.read.parquet(self.panes_path).join(needed, "pane_us", "left_semi")
+        (freq.pane_counts(values, s.slide).withColumn("bucket", self._bucket(F.col("pane_us")))
+         .write.mode("overwrite").partitionBy("bucket").parquet(mine_path))
+        # The touched buckets: one small row per window-length of event time.
+        own = [r[0] for r in spark.read.parquet(mine_path).select("bucket").distinct().collect()]
+        touched = sorted({b for x in own for b in (x - 1, x)})
+        needed = sorted({b for x in touched for b in (x, x + 1)})
+        history = (spark.read.parquet(self.panes_path).where(F.col("bucket").isin(needed))
                    .groupBy("pane_us", "measurement")
                    .agg(F.sum("n").alias("n"), F.max("last_ts").alias("last_ts")))
-        s = self.settings
         rows = (freq.frequent_from_panes(history, s.size, s.slide, s.k, s.per_batch)
-                .join(touched, F.unix_micros("window_start") == F.col("window_us"), "left_semi"))
+                .withColumn("bucket", self._bucket(F.unix_micros("window_start")))
+                .where(F.col("bucket").isin(touched)))
         rows.write.mode("overwrite").parquet(f"{self.results_path}/batch_id={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{self.windows_path}/batch_id={batch_id}")
+        (spark.createDataFrame([(b,) for b in touched], "bucket long")
+         .write.mode("overwrite").parquet(f"{self.buckets_path}/batch_id={batch_id}"))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The frequent-values table now: each window's rows from its latest recomputation."""
-        schema_cols = (["pane_start"] if self.settings.per_batch else []) + [
-            "window_start", "window_end", "measurement", "n", "total", "n_distinct", "frequency", "last_ts"]
-        if not path_exists(spark, self.windows_path):
+        """The frequent-values table now: each bucket's rows from its latest recomputation."""
+        columns = (["pane_start"] if self.settings.per_batch else []) + list(freq.FREQUENT_COLUMNS)
+        if not path_exists(spark, self.buckets_path):
             return _empty(spark, self.settings.per_batch)
-        latest = (spark.read.parquet(self.windows_path).groupBy("window_us")
+        latest = (spark.read.parquet(self.buckets_path).groupBy("bucket")
                   .agg(F.max("batch_id").alias("batch_id")))
-        results = spark.read.parquet(self.results_path).withColumn(
-            "window_us", F.unix_micros("window_start"))
-        return results.join(latest, ["window_us", "batch_id"], "left_semi").select(*schema_cols)
+        if not path_exists(spark, self.results_path):
+            return _empty(spark, self.settings.per_batch)
+        results = spark.read.parquet(self.results_path)
+        return results.join(latest, ["bucket", "batch_id"], "left_semi").select(*columns)
 
 
 def _empty(spark: SparkSession, per_batch: bool) -> DataFrame:

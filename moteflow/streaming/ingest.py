@@ -104,8 +104,8 @@ class FrequentUpdater:
     Time is cut into buckets one window long.  A window starting in bucket
     ``b`` holds only panes of buckets ``b`` and ``b + 1``, and a pane of
     bucket ``b`` lies only in windows starting in ``b - 1`` or ``b``.  Each
-    micro-batch therefore appends its pane counts (partitioned by bucket),
-    then recomputes every window starting in the buckets its panes touch
+    micro-batch therefore appends its pane counts (sorted by bucket), then
+    recomputes every window starting in the buckets its panes touch
     from the pane counts of just those buckets and the next, and stores the
     result under its batch id.  The current table takes each bucket's rows
     from the latest batch that recomputed it.
@@ -137,8 +137,10 @@ class FrequentUpdater:
         values = batch.where(F.col("sensor_type") == TEMPERATURE).select(
             "read_time", round_tenth(F.col("measurement")).alias("measurement"))
         mine_path = f"{self.panes_path}/batch_id={batch_id}"
+        # Sorted by bucket, so the bucket filter below skips row groups by their statistics.
         (freq.pane_counts(values, s.slide).withColumn("bucket", self._bucket(F.col("pane_us")))
-         .write.mode("overwrite").partitionBy("bucket").parquet(mine_path))
+         .repartitionByRange("bucket").sortWithinPartitions("bucket")
+         .write.mode("overwrite").parquet(mine_path))
         # The touched buckets: one small row per window-length of event time.
         own = [r[0] for r in spark.read.parquet(mine_path).select("bucket").distinct().collect()]
         touched = sorted({b for x in own for b in (x - 1, x)})

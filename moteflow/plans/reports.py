@@ -45,8 +45,9 @@ def report_stats(spark: SparkSession, folder: str, level: str, sensor_type: int
     placed, space_dim = _dims(spark, folder) if level != "city" else (None, None)
     out = stats.reading_stats(valid, placed, space_dim, now, sensor_type, level, period_days, rounded)
     key = {"space": ["space_id"], "municipality": ["municipality"], "city": []}[level]
+    out = out.select(*key, "n", "min_value", "max_value", "mean_value")
     # Report rows come in place order; the result has one row per place.
-    return out.select(*key, "n", "min_value", "max_value", "mean_value").orderBy(*key)
+    return out.orderBy(*key) if key else out
 
 
 def report_stats_space(spark: SparkSession, folder: str, sensor_type: int = 0, period_days: int = 7) -> DataFrame:

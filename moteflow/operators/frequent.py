@@ -197,9 +197,8 @@ def _tenths(measurement: Column) -> Column:
     return F.round(measurement * 10.0).cast("bigint")
 
 
-def approx_distinct_per_window(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
-                               lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Per window: exact readings and an HLL estimate of the distinct values.
+def _window_sketches(values: DataFrame, size, slide, lg_k: int) -> DataFrame:
+    """Per window: exact ``total`` and ``last_ts``, HLL estimate ``n_distinct``.
 
     Each pane keeps one mergeable sketch.  Panes are grouped into blocks of
     ``size / slide`` panes aligned to multiples of the window size, so every
@@ -209,12 +208,13 @@ def approx_distinct_per_window(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAU
     """
     size_us, slide_us, m = _steps(size, slide)
     panes = (values.select(align_micros(F.col("read_time"), slide_us).alias("pane_us"),
-                           _tenths(F.col("measurement")).alias("v"))
+                           _tenths(F.col("measurement")).alias("v"), "read_time")
              .groupBy("pane_us")
-             .agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("v", lg_k).alias("sk")))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("read_time").alias("last"),
+                  F.hll_sketch_agg("v", lg_k).alias("sk")))
     panes = panes.select(F.floor(F.col("pane_us") / F.lit(size_us)).cast("long").alias("block"),
                          ((F.col("pane_us") % F.lit(size_us)) / F.lit(slide_us)).cast("int").alias("pos"),
-                         "n", "sk")
+                         "n", "last", "sk")
     # Every position of each block with data, and of the block before it,
     # whose windows reach into it.
     blocks = panes.select("block").union(panes.select((F.col("block") - 1).alias("block"))).distinct()
@@ -222,10 +222,15 @@ def approx_distinct_per_window(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAU
             .join(panes, ["block", "pos"], "left"))
     head = Window.partitionBy("block").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     tail = Window.partitionBy("block").orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    runs = (grid.withColumn("head_n", F.sum("n").over(head)).withColumn("head_sk", F.hll_union_agg("sk").over(head))
-            .withColumn("tail_n", F.sum("n").over(tail)).withColumn("tail_sk", F.hll_union_agg("sk").over(tail)))
-    tails = runs.select("block", "pos", "tail_n", "tail_sk")
-    heads = runs.select((F.col("block") - 1).alias("block"), (F.col("pos") + 1).alias("pos"), "head_n", "head_sk")
+    runs = grid.select(
+        "block", "pos",
+        F.sum("n").over(head).alias("head_n"), F.max("last").over(head).alias("head_last"),
+        F.hll_union_agg("sk").over(head).alias("head_sk"),
+        F.sum("n").over(tail).alias("tail_n"), F.max("last").over(tail).alias("tail_last"),
+        F.hll_union_agg("sk").over(tail).alias("tail_sk"))
+    tails = runs.select("block", "pos", "tail_n", "tail_last", "tail_sk")
+    heads = runs.select((F.col("block") - 1).alias("block"), (F.col("pos") + 1).alias("pos"),
+                        "head_n", "head_last", "head_sk")
     windows = tails.join(heads, ["block", "pos"], "left")
     total = F.coalesce(F.col("tail_n"), F.lit(0)) + F.coalesce(F.col("head_n"), F.lit(0))
     # A running union over positions without data is an empty default-size
@@ -234,31 +239,62 @@ def approx_distinct_per_window(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAU
     sketch = (F.when(F.coalesce(F.col("head_n"), F.lit(0)) == 0, F.col("tail_sk"))
               .when(F.coalesce(F.col("tail_n"), F.lit(0)) == 0, F.col("head_sk")).otherwise(both))
     start_us = F.col("block") * F.lit(size_us) + F.col("pos").cast("long") * F.lit(slide_us)
-    out = (windows.select(start_us.alias("window_us"), total.cast("bigint").alias("total"),
-                          F.hll_sketch_estimate(sketch).cast("bigint").alias("n_distinct"))
-           .where(F.col("total") > 0))
-    return with_window_bounds(out, size_us).select("window_start", "window_end", "total", "n_distinct")
+    return (windows.select(start_us.alias("window_us"), total.cast("bigint").alias("total"),
+                           F.hll_sketch_estimate(sketch).cast("bigint").alias("n_distinct"),
+                           F.greatest("tail_last", "head_last").alias("last_ts"))
+            .where(F.col("total") > 0))
+
+
+def approx_distinct_per_window(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
+                               lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per window: exact readings and an HLL estimate of the distinct values."""
+    size_us, _, _ = _steps(size, slide)
+    return with_window_bounds(_window_sketches(values, size, slide, lg_k), size_us).select(
+        "window_start", "window_end", "total", "n_distinct")
 
 
 def approx_frequent_values(values: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, k: float = 5,
                            lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Heavy hitters whose distinct-value denominator comes from HLL sketches.
-
-    Value counts are exact; ``n_distinct`` is the sketch estimate, which is
-    what the frequency test divides by.
+    """Heavy hitters tested against an HLL estimate of each window's distinct values.
+
+    Window totals and distinct estimates come from the two-sketch unions.
+    A value can only pass ``n * n_distinct > k * total`` in a window if, in
+    some pane of that window, its share already exceeds ``k / n_distinct``;
+    bounding ``n_distinct`` from above gives a
+    per-pane test that keeps only locally heavy pane values as candidates.
+    The bound used is the number of distinct values in the whole input.
+    Candidates are expanded to their windows and counted exactly from the
+    pane counts of the same value in the window's two blocks, an equi-join
+    with at most (panes per block)^2 pairs per value and block.
     """
     size_us, slide_us, _ = _steps(size, slide)
-    counted = window_value_counts(values, size, slide)
-    w = Window.partitionBy("window_us")
-    counted = (counted.withColumn("total", F.sum("n").over(w).cast("bigint"))
-               .withColumn("window_last_ts", F.max("last_ts").over(w)))
-    distinct = (approx_distinct_per_window(values, size, slide, lg_k)
-                .select(F.unix_micros("window_start").alias("window_us"), "n_distinct"))
-    joined = counted.join(distinct, "window_us")
-    return (joined.where(F.col("n") * F.col("n_distinct") > F.lit(k) * F.col("total"))
-            .select("window_start", "window_end", "measurement", "n", "total", "n_distinct",
-                    (F.col("n") / F.col("total")).alias("frequency"),
-                    F.col("window_last_ts").alias("last_ts")))
+    windows = _window_sketches(values, size, slide, lg_k)
+    panes = pane_counts(values, slide)
+    # No window holds more distinct values than the whole input: an exact,
+    # cheap bound (distinct values, not readings, are counted).
+    d_max = panes.select("measurement").distinct().count() or None
+    if d_max is None:
+        return with_window_bounds(windows.select("window_us").where(F.lit(False)), size_us).select(
+            "window_start", "window_end", F.lit(None).cast("double").alias("measurement"),
+            F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("total"),
+            F.lit(None).cast("bigint").alias("n_distinct"), F.lit(None).cast("double").alias("frequency"),
+            F.lit(None).cast("timestamp").alias("last_ts"))
+    pane_totals = panes.groupBy("pane_us").agg(F.sum("n").alias("pane_total"))
+    heavy = (panes.join(pane_totals, "pane_us")
+             .where(F.col("n") * F.lit(d_max) > F.lit(k) * F.col("pane_total"))
+             .select("pane_us", "measurement"))
+    candidates = expand_to_windows(heavy, size_us, slide_us).select("window_us", "measurement").distinct()
+    block_of_window = F.floor(F.col("window_us") / F.lit(size_us)).cast("long")
+    probe = candidates.withColumn("block", F.explode(F.array(block_of_window, block_of_window + 1)))
+    owned = panes.withColumn("block", F.floor(F.col("pane_us") / F.lit(size_us)).cast("long"))
+    inside = (F.col("pane_us") >= F.col("window_us")) & (F.col("pane_us") < F.col("window_us") + F.lit(size_us))
+    counts = (probe.join(owned, ["measurement", "block"]).where(inside)
+              .groupBy("window_us", "measurement").agg(F.sum("n").cast("bigint").alias("n")))
+    out = (counts.join(windows, "window_us")
+           .where(F.col("n") * F.col("n_distinct") > F.lit(k) * F.col("total")))
+    return with_window_bounds(out, size_us).select(
+        "window_start", "window_end", "measurement", "n", "total", "n_distinct",
+        (F.col("n") / F.col("total")).alias("frequency"), "last_ts")
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:

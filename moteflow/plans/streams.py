@@ -25,6 +25,7 @@ from moteflow.streaming.ingest import (
     read_output,
     readings_of,
     start_ingest,
+    start_stateful,
     with_trigger,
 )
 
@@ -141,7 +142,7 @@ def stream_frequent_watermarked(spark: SparkSession, folder: str, lateness: str
     out = live.frequent_watermarked(readings, lateness)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/frequent"))
-    with_trigger(writer, NOW).start().awaitTermination()
+    start_stateful(with_trigger(writer, NOW), spark).awaitTermination()
     return _read_sink(spark, f"{root}/frequent", out.schema)
 
 

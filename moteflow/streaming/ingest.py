@@ -48,6 +48,24 @@ class IngestLayout:
         return f"{self.root}/checkpoints/{name}"
 
 
+def start_stateful(writer, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful streaming query with a chosen number of state partitions.
+
+    The state store's partition count is fixed by the first run of a
+    checkpoint, from the shuffle partition setting in force when the query
+    starts; it defaults to the cluster's parallelism.  The session setting
+    is restored once the query has started (the query keeps its own copy).
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_trigger(writer, trigger):
     if trigger == "available_now":
         return writer.trigger(availableNow=True)

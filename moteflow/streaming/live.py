@@ -24,7 +24,7 @@ from moteflow.functions.domain import TEMPERATURE, day_night_label
 from moteflow.functions.numbers import round_tenth
 from moteflow.functions.timeparts import slot_of_day, utc_day
 from moteflow.session import path_exists
-from moteflow.streaming.ingest import DEFAULT_TRIGGER, with_trigger
+from moteflow.streaming.ingest import DEFAULT_TRIGGER, start_stateful, with_trigger
 
 
 class UpsertLog:
@@ -70,10 +70,10 @@ def slot_means(readings: DataFrame, placed: DataFrame, space_dim: DataFrame) ->
 
 
 def start_update_log(aggregated: DataFrame, log: UpsertLog, checkpoint: str,
-                     trigger=DEFAULT_TRIGGER) -> StreamingQuery:
+                     trigger=DEFAULT_TRIGGER, state_partitions: int | None = None) -> StreamingQuery:
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(log)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    return start_stateful(with_trigger(writer, trigger), aggregated.sparkSession, state_partitions)
 
 
 def daily_stats_table(log: UpsertLog, spark: SparkSession) -> DataFrame:

@@ -104,3 +104,26 @@ def test_rounding_before_counting(spark):
     df = values_df(spark, [(1, 17.95), (2, 17.9), (3, 18.25)])
     vals = sorted(r.measurement for r in freq.rounded_values(df).collect())
     assert vals == [17.9, 17.9, 18.2]
+
+
+def test_approximate_heavy_hitters_keep_the_bounds(spark):
+    rng = random.Random(11)
+    rows = [(rng.randrange(0, 600), rng.choice([18.0, 18.1, 18.2, 19.0, 21.5])) for _ in range(400)]
+    rows += [(rng.randrange(0, 600), round(rng.uniform(10, 40), 1)) for _ in range(400)]
+    rows += [(rng.randrange(200, 260), 30.0) for _ in range(80)]
+    df = values_df(spark, rows)
+    size, slide, k = 120, 30, 2
+    counts, _ = brute(rows, size, slide, k)
+    got = {(int(r.window_start.replace(tzinfo=UTC).timestamp()) * 1_000_000, r.measurement): r
+           for r in freq.approx_frequent_values(df, f"{size} seconds", f"{slide} seconds", k).collect()}
+    for w, (total, distinct, last, c) in counts.items():
+        for v, n in c.items():
+            if n * distinct > 1.05 * k * total:
+                assert (w, v) in got
+            if n * distinct < 0.95 * k * total:
+                assert (w, v) not in got
+    for (w, v), r in got.items():
+        total, distinct, last, c = counts[w]
+        assert r.total == total and abs(r.n - c[v]) <= 0.01 * total
+        assert abs(r.n_distinct - distinct) <= max(1, 0.02 * distinct)
+        assert int(r.last_ts.replace(tzinfo=UTC).timestamp() * 1_000_000) == last

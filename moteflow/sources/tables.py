@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moteflow.session import is_directory
+
 RAW_FEED = "raw_feed"
 TOPIC_FEED = "topic_feed"
 LANDED_LINES = "landed_lines"
@@ -61,13 +63,17 @@ def freq_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a file stream.
 
-    The stream source watches ``folder`` and takes the files of ``name``;
-    new files dropped there arrive in later micro-batches.  The schema is
-    taken from the files present now, as a file stream needs it up front.
+    A table stored as a folder of part files is streamed from that folder;
+    a table stored as one file is streamed from its parent folder, taking
+    only files of that name.  New files arrive in later micro-batches.  The
+    schema is taken from the files present now, as a file stream needs it
+    up front.
     """
+    path = table_path(folder, name)
     schema = read_table(spark, folder, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

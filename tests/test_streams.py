@@ -139,3 +139,24 @@ def test_topic_records_stream(spark, tmp_path):
     assert got == [("0", 0), ("1", 0)]
     assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["mismatch"]
     assert spark.read.parquet(readings).where(F.col("day").isNotNull()).count() == 2
+
+
+def test_topic_landing_per_type_through_a_restart(spark, tmp_path):
+    from moteflow.streaming.topics import start_landing
+    src = str(tmp_path / "records")
+    schema = "topic string, partition int, offset long, value binary"
+    first = [("0", 0, 0, bytearray(b"2020-03-01 00:00:00.000 1-0 18.25 2.70 extra")),
+             ("1", 0, 0, bytearray(b"2020-03-01 00:00:01.000 1-1 40.0 2.70")),
+             ("1", 0, 1, bytearray(b"short line"))]
+    second = [("0", 0, 1, bytearray(b"2020-03-01 00:00:02.000 2-0 18.5 2.70")),
+              ("7", 0, 0, bytearray(b"2020-03-01 00:00:02.000 2-7 18.5 2.70"))]
+    landing, faulty, ckpt = str(tmp_path / "landing"), str(tmp_path / "faulty"), str(tmp_path / "ckpt")
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        for q in start_landing(spark.readStream.schema(schema).parquet(src), landing, faulty, ckpt, "available_now"):
+            q.awaitTermination()
+    landed = sorted((str(r.sensor_type), r.value) for r in spark.read.text(landing).collect())
+    assert landed == [("0", "0 2020-03-01 00:00:00.000 1-0 18.25 2.70"),
+                      ("0", "0 2020-03-01 00:00:02.000 2-0 18.5 2.70"),
+                      ("1", "1 2020-03-01 00:00:01.000 1-1 40.0 2.70")]
+    assert [(r.topic, r.offset) for r in spark.read.parquet(faulty).collect()] == [("1", 1)]

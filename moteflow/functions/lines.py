@@ -120,8 +120,8 @@ def with_tagged_reading(df: DataFrame, line: str = "line", allow_extra_fields: b
     """Add struct ``out``: the tagged line ``<tag> <raw line>`` parsed, with a ``reason``.
 
     With ``allow_extra_fields`` a line longer than six fields is judged on its
-    first six, as the standalone statistics job does with the older
-    eight-field layout.
+    first six, so lines of the older eight-field layout (with two trailing
+    fields that carry no meaning) are accepted.
     """
     df = _stage(df, fields=split_fields(strip_blanks(F.col(line))))
     df = _stage(df, tag_text=F.get(_c("fields"), 0))

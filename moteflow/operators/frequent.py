@@ -11,8 +11,9 @@ A value is frequent in a window when it is more than ``k`` times as frequent
 as a uniform share: ``n / total > k / n_distinct``, tested in integers as
 ``n * n_distinct > k * total``.
 
-The per-batch mode reproduces the combined ingest job's literal counting,
-where each pane's counts stand alone against the whole window's total.
+The per-batch mode counts each pane on its own, as a stream counting value
+frequencies batch by batch does: each pane's counts stand alone against the
+whole window's total.
 """
 
 from __future__ import annotations

@@ -85,20 +85,21 @@ def backend_frequent_stream_per_batch(spark: SparkSession, folder: str, k: float
 
 
 def standalone_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The statistics table as the standalone job keeps it: extra trailing fields allowed."""
+    """Landed lines streamed into the statistics table, judging longer lines on their first six fields."""
     utc_session(spark)
     job = run_ingest(spark, landed_stream(spark, folder), ("readings", "rejects"), allow_extra_fields=True)
     return _readings_table(spark, job)
 
 
 def standalone_slot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature readings with their slot, longer lines judged on their first six fields."""
     utc_session(spark)
     job = run_ingest(spark, landed_stream(spark, folder), ("timeslots",), allow_extra_fields=True)
     return _timeslots_table(spark, job)
 
 
 def standalone_frequent_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Frequent values as the standalone job finds them: extra fields allowed, k = 2."""
+    """Frequent rounded temperatures with longer lines accepted and threshold factor 2."""
     utc_session(spark)
     job = run_ingest(spark, landed_stream(spark, folder), ("frequent",), allow_extra_fields=True,
                      frequent=FrequentSettings(k=2))

@@ -202,7 +202,7 @@ def start_frequent_sink(readings: DataFrame, updater: FrequentUpdater, checkpoin
     return with_trigger(writer, trigger).start()
 
 
-# ---- the combined job ----------------------------------------------------------------
+# ---- all outputs from one landing stream ------------------------------------------------
 
 
 @dataclass

@@ -48,7 +48,7 @@ def classify_slots(readings: DataFrame, placed: DataFrame, space_dim: DataFrame,
                    level: str = "municipality", privacy: str | None = "public",
                    period_days: int = 30, threshold: float = NIGHT_THRESHOLD,
                    wrap_midnight: bool = True) -> DataFrame:
-    """Q2: slot labels per space, per municipality or for the city.
+    """Slot labels per space, per municipality or for the city.
 
     ``readings`` are valid readings; ``now`` the newest temperature time.
     Only placed sensors in spaces whose normalised privacy is ``privacy``

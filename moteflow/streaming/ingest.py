@@ -155,9 +155,9 @@ class FrequentUpdater:
         values = batch.where(F.col("sensor_type") == TEMPERATURE).select(
             "read_time", round_tenth(F.col("measurement")).alias("measurement"))
         mine_path = f"{self.panes_path}/batch_id={batch_id}"
-        # Sorted by bucket, so the bucket filter below skips row groups by their statistics.
+        # Each file sorted by bucket, so the bucket filter below skips row groups by their statistics.
         (freq.pane_counts(values, s.slide).withColumn("bucket", self._bucket(F.col("pane_us")))
-         .repartitionByRange("bucket").sortWithinPartitions("bucket")
+         .sortWithinPartitions("bucket")
          .write.mode("overwrite").parquet(mine_path))
         # The touched buckets: one small row per window-length of event time.
         own = [r[0] for r in spark.read.parquet(mine_path).select("bucket").distinct().collect()]

@@ -16,12 +16,13 @@ from moteflow.session import checkpoint_root
 BROADCAST_ROWS = 200_000
 
 
-def add_from_text(df: DataFrame, text: str, fields: str, convert: Callable[[pa.Array], list]) -> DataFrame:
+def add_from_text(df: DataFrame, text: str, fields: str, convert: Callable[..., list], also: tuple = ()) -> DataFrame:
     """Add the columns ``fields`` (as a schema text) that ``convert`` makes of column ``text``.
 
     ``convert`` gets about two megabytes of texts (or one longer text) at a
-    time, nulls as empty texts, so a task's memory follows its longest text.
-    Columns of ``df`` with the same names are replaced.
+    time, nulls as empty texts, so a task's memory follows its longest text;
+    the columns named in ``also`` come as further arrays.  Columns of ``df``
+    with the names of new ones are replaced.
     """
     new = StructType.fromDDL(fields)
     kept = [f for f in df.schema.fields if f.name not in new.names]
@@ -32,7 +33,8 @@ def add_from_text(df: DataFrame, text: str, fields: str, convert: Callable[[pa.A
         for batch in batches:
             for row, part in text_groups(batch.column(len(names))):
                 rest = batch.slice(row, len(part)).columns[:-1]
-                yield pa.RecordBatch.from_arrays([*rest, *convert(part)], [*names, *new.names])
+                added = convert(part, *[rest[names.index(a)] for a in also])
+                yield pa.RecordBatch.from_arrays([*rest, *added], [*names, *new.names])
 
     return source.mapInArrow(run, StructType([*kept, *new.fields]))
 
@@ -50,3 +52,22 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def rows_from_text(df: DataFrame, key: str, text: str, schema: str, convert: Callable[[pa.Array], tuple]) -> DataFrame:
+    """Any number of rows for each text: ``key`` and the columns of ``schema``.
+
+    ``convert`` gets texts as in :func:`add_from_text` and returns the text
+    that each row comes from, then one array for each column.
+    """
+    new = StructType.fromDDL(schema)
+    source = df.select(F.col(key), F.col(text).cast("string").alias("_text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, part in text_groups(batch.column(1)):
+                owner, *columns = convert(part)
+                keys = batch.column(0).slice(row, len(part)).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([keys, *columns], [key, *new.names])
+
+    return source.mapInArrow(run, StructType([source.schema[key], *new.fields]))

@@ -27,7 +27,7 @@ def add_from_text(df: DataFrame, text: str, fields: str, convert: Callable[...,
     new = StructType.fromDDL(fields)
     kept = [f for f in df.schema.fields if f.name not in new.names]
     names = [f.name for f in kept]
-    source = df.select(*[F.col(f"`{n}`") for n in names], F.col(f"`{text}`").cast("string").alias("_text"))
+    source = df.select(*[F.col(f"`{n}`") for n in names], F.col(f"`{text}`").cast("string").alias("_source_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +61,7 @@ def rows_from_text(df: DataFrame, key: str, text: str, schema: str, convert: Cal
     that each row comes from, then one array for each column.
     """
     new = StructType.fromDDL(schema)
-    source = df.select(F.col(key), F.col(text).cast("string").alias("_text"))
+    source = df.select(F.col(key), F.col(text).cast("string").alias("_source_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

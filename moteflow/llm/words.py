@@ -145,13 +145,15 @@ def line_ranges(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nda
     return start[order], end[ends], owner[order]
 
 
+def span_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, salt: int = 0) -> np.ndarray:
+    """Hash of the words in each span, given the words' hashes."""
+    return mix(range_hashes(mix(hashes, salt + 1), start, end, _WORD_BASE), salt)
+
+
 def run_hashes(hashes: np.ndarray, length: int, salt: int = 0) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words, by its first word."""
-    n = len(hashes) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    start = np.arange(n)
-    return mix(range_hashes(mix(hashes, salt + 1), start, start + length, _WORD_BASE), salt)
+    start = np.arange(max(0, len(hashes) - length + 1))
+    return span_hashes(hashes, start, start + length, salt)
 
 
 def shingle_sets(hashes: np.ndarray, first: np.ndarray, length: int) -> Iterator[np.ndarray]:

@@ -7,9 +7,10 @@ in a band are candidates, their similarity is estimated from all buckets
 (less the agreement that chance gives), and only then are the full sets compared.
 
 Texts with equal sets are one node.  In each band every node is first compared
-with one pivot only.  Nodes that remain in another component than most of their
-band are then compared with all of it outside their component, so groups of
-copies never expand into all pairs and no confirmed link is missing.
+with one pivot only, the node that shares most bands with others.  Nodes that
+remain in another component than most of their band may still have links: they
+are looked up by their rarest shingles, one of which any match must share.  So
+groups of copies never expand into all pairs, and no link among candidates is missing.
 
 With 24 bands of 4 buckets, two texts that are just 80 % similar share no band
 in 3 of a million cases.
@@ -19,9 +20,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from moteflow.llm.batches import add_from_text, held, read_table, small_side
 from moteflow.llm.links import components
@@ -102,6 +103,35 @@ def _confirmed(pairs: DataFrame, values: DataFrame, column: str, test) -> DataFr
     return pairs.where(test("_a", "_b")).select("a", "b")
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _unpacked(sets: pa.Array) -> pa.Array:
+    values = [np.frombuffer(s.as_buffer(), np.int64) for s in sets]
+    edges = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(edges, np.concatenate(values))
+
+
+def _by_rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of an ``apart`` node and one of another component that can be alike.
+
+    With each set ordered from its rarest shingle on, sets that are alike share
+    one of their first fifth (and one more).  A node whose first fifth nobody
+    else has is thereby known to have no link.
+    """
+    shingles = held(nodes.join(sets, "node").select("node", "component", "apart", (F.octet_length("shingles") / 8).cast("int").alias("size"),
+                                                    F.explode(_unpacked("shingles")).alias("shingle")))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = F.row_number().over(Window.partitionBy("node").orderBy("_n", "shingle"))
+    prefix = held(shingles.join(counts, "shingle").withColumn("_place", rarest)
+                  .where(F.expr(f"_place <= size - ceil(size * {PERCENT} / 100) + 1 AND _n > 1")))
+    others = prefix.select("shingle", F.col("node").alias("b"), F.col("component").alias("_other"),
+                           F.col("size").alias("_size"), F.col("_place").alias("_at"))
+    # What comes before the first shared shingle is not shared, which bounds the rest.
+    possible = (f"component != _other AND 100 * least(size, _size) >= {PERCENT} * greatest(size, _size) AND "
+                f"{100 + PERCENT} * (1 + least(size - _place, _size - _at)) >= {PERCENT} * (size + _size)")
+    return prefix.where("apart").join(others, "shingle").where(possible).select(
+        F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key that links reach, for each row.
 
@@ -115,8 +145,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, text: str = "text", key: s
     nodes = held(signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("_key").alias("node"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    members = held(banded.join(pivots, "band"))
+    shared_bands = banded.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    members = held(banded.join(shared_bands, "band"))
+    reach = members.groupBy("node").agg(F.sum("_n").alias("_reach"))
+    pivots = members.join(reach, "node").groupBy("band").agg(F.max_by("node", F.struct("_reach", "node")).alias("pivot"))
+    members = members.drop("_n").join(pivots, "band")
     needed = held(members.select(F.col("node").alias("_key")).distinct())
     sets = held(add_from_text(docs.join(small_side(needed), "_key", "left_semi"), "_text", "shingles binary",
                               lambda texts: [pa.array([s.tobytes() for s in _sets(texts, length)], pa.binary())])
@@ -130,11 +163,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, text: str = "text", key: s
     usual = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("_n"))
              .groupBy("band").agg(F.max_by("component", F.struct("_n", "component")).alias("usual"), F.count(F.lit(1)).alias("_parts"))
              .where("_parts > 1").drop("_parts"))
-    split = placed.join(usual, "band").where("node != pivot")
-    apart = split.where("component != usual").select("band", F.col("node").alias("a"), F.col("component").alias("_of"))
-    others = split.select("band", F.col("node").alias("b"), "component")
-    second = links(apart.join(others, "band").where("_of != component").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    split = placed.join(usual, "band")
+    apart = held(split.groupBy("node", "component").agg(F.bool_or(F.col("component") != F.col("usual")).alias("apart")))
+    second = links(_by_rare_shingles(apart, sets))
     found = components(held(first.union(second)))
     of_set = nodes.select("set_a", "set_b", "node").join(found, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("_component"))

@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,9 +28,13 @@ from tokenizers import Tokenizer
 from moteflow.llm.batches import add_from_text, read_table
 
 WORD_END = "</w>"
-# Words whose tokens a task keeps at hand; when full, the store starts anew.
-KNOWN_WORDS = 200_000
+# Words whose tokens a task keeps at hand, up to a length; when full, the store starts anew.
+KNOWN_WORDS = 500_000
+LONGEST_KNOWN = 40
 NEVER = 1 << 30
+# Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 class MergeAutomaton:
@@ -106,6 +111,22 @@ class MergeAutomaton:
                 found.append((end, arc[0], arc[3]))
         return found
 
+    def finish(self, state: int, rest: str, known: dict) -> tuple[int, ...] | None:
+        """Tokens that spell the end of a short word from ``state``; None if no path does.
+
+        ``known`` keeps the answers, since many words end alike.
+        """
+        found = known.get((state, rest), 0)
+        if found == 0:
+            found = None
+            for end, token, after in reversed(self._leaving(rest, 0, state)):
+                tail = self.finish(after, rest[end:], known) if end < len(rest) else ()
+                if tail is not None:
+                    found = (token, *tail)
+                    break
+            known[state, rest] = found
+        return found
+
     def encode(self, word: str) -> list[int]:
         """Token ids of one word, already in the vocabulary's letters.
 
@@ -153,7 +174,7 @@ class WordTokenizer:
         self._ready()
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("splitter", "known", "marks")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("splitter", "pattern", "known", "endings", "marks")}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
@@ -161,16 +182,43 @@ class WordTokenizer:
 
     def _ready(self) -> None:
         self.splitter = Tokenizer.from_str(self.spec)
+        spec = json.loads(self.spec)
+        steps = [n["type"] for n in spec["normalizer"].get("normalizers", [])]
+        split = spec["pre_tokenizer"].get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
+        self.pattern = regex.compile(split) if split and steps == ["NFC", "Replace", "Lowercase"] else None
         self.marks = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.known: dict[str, bytes] = {}
+        self.endings: dict[tuple[int, str], tuple[int, ...] | None] = {}
+
+    def _word(self, word: str) -> tuple[int, ...] | list[int]:
+        if len(word) > LONGEST_KNOWN:
+            return self.automaton.encode(word)
+        if len(self.endings) >= KNOWN_WORDS:
+            self.endings.clear()
+        ids = self.automaton.finish(0, word, self.endings)
+        if ids is None:
+            raise ValueError(f"the vocabulary lacks a letter of {word!r}")
+        return ids
+
+    def _words(self, plain: str) -> list[str]:
+        """Words of a text without white space, in the vocabulary's letters.
+
+        The tokenizer file's own steps cost more than the encoding, so they are
+        kept for scripts where they do more than lower-case and split.
+        """
+        if self.pattern and plain.isprintable() and max(plain, default="") < "\u0250":
+            lower = plain.lower()
+            return [w if w.isascii() else w.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    for w in self.pattern.findall(lower)]
+        plain = self.splitter.normalizer.normalize_str(plain)
+        return [w for w, _ in self.splitter.pre_tokenizer.pre_tokenize_str(plain)]
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space."""
         ids, at = [], 0
         for mark in [*self.marks.finditer(chunk), None]:
-            plain = self.splitter.normalizer.normalize_str(chunk[at:mark.start() if mark else len(chunk)])
-            for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(plain):
-                ids += self.automaton.encode(word)
+            for word in self._words(chunk[at:mark.start() if mark else len(chunk)]):
+                ids += self._word(word)
             if mark:
                 ids.append(self.special[mark[0]])
                 at = mark.end()
@@ -185,7 +233,7 @@ class WordTokenizer:
                 if len(known) >= KNOWN_WORDS:
                     known.clear()
                 ids = self._chunk(chunk)
-                if len(chunk) <= 40:
+                if len(chunk) <= LONGEST_KNOWN:
                     known[chunk] = ids
             out.append(ids)
         return b"".join(out)

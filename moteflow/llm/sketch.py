@@ -41,7 +41,7 @@ class Frequent:
         for plane in self.planes:
             reached = np.ones(len(keys), bool)
             for row in range(self.depth):
-                cell = _cells(keys, row, self.width_bits) + (row << self.width_bits)
+                cell = _cells(keys, row, self.width_bits) + (row << max(self.width_bits, SLICE_BITS))
                 reached &= (plane[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).view(bool)
             out += reached
         return out

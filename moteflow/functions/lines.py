@@ -19,14 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Date and time after the bare-dot repair: 1 to 6 fraction digits are required.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$"
+# Patterns end with \z, since $ would also accept a line break at the end.
+# Date and time after the bare-dot repair: 1 to 6 fraction digits are required, and seconds below 60.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\.\d{1,6}\z"
 # A plain decimal number, optionally signed and with an exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # A sensor key: sensor number, a dash, then the type number.
-KEY_PATTERN = r"^\d+-\d+$"
+KEY_PATTERN = r"^\d+-\d+\z"
 # An unsigned integer such as a sensor-type tag.
-INTEGER_PATTERN = r"^\d+$"
+INTEGER_PATTERN = r"^\d+\z"
 
 # Reasons, in the order the checks run.
 RAW_REASONS = ("fields", "time", "key", "type", "measurement", "voltage")
@@ -38,7 +39,7 @@ _P = "_parse_"
 
 def strip_blanks(line: Column) -> Column:
     """Trim leading and trailing blanks and carriage returns."""
-    return F.regexp_replace(line, r"^[ \r]+|[ \r]+$", "")
+    return F.regexp_replace(line, r"^[ \r]+|[ \r]+\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -48,7 +49,7 @@ def split_fields(line: Column) -> Column:
 
 def repair_bare_dot(time_text: Column) -> Column:
     """A time that ends in a bare dot gets three zero fraction digits."""
-    return F.regexp_replace(time_text, r"\.$", ".000")
+    return F.regexp_replace(time_text, r"\.\z", ".000")
 
 
 def utc_timestamp(text: Column) -> Column:

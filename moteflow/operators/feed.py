@@ -48,13 +48,13 @@ def sort_clean(raw: DataFrame) -> DataFrame:
     under its own line number.
     """
     kept = (keep_valid(parse_raw(raw), "line_no", "line")
-            .select("line_no", strip_blanks(F.col("line")).alias("line"), "read_time", "type_text"))
+            .select("line_no", strip_blanks(F.col("line")).alias("line"), "read_time", "sensor_type"))
     return number_in_order(kept, "read_time", "line_no")
 
 
 def publish_records(cleaned: DataFrame) -> DataFrame:
-    """Route each cleaned line to the topic named by its key's type suffix."""
-    return cleaned.select("line_no", "seq", F.col("type_text").alias("topic"),
+    """Route each cleaned line to the topic of its sensor type."""
+    return cleaned.select("line_no", "seq", F.col("sensor_type").cast("string").alias("topic"),
                           F.encode(F.col("line"), "UTF-8").alias("value"))
 
 

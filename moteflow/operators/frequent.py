@@ -27,9 +27,9 @@ from moteflow.operators.readings import latest_time
 
 DEFAULT_SIZE = "1 hour"
 DEFAULT_SLIDE = "30 seconds"
-# Register size of the distinct-value sketches: 2^14 registers, about 0.8%
+# Register size of the distinct-value sketches: 2^16 registers, about 0.4%
 # relative standard error, exact for small counts.
-SKETCH_LG_K = 14
+SKETCH_LG_K = 16
 
 
 def _steps(size, slide) -> tuple[int, int, int]:
@@ -214,7 +214,7 @@ def _window_sketches(values: DataFrame, size, slide, lg_k: int) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n"), F.max("read_time").alias("last"),
                   F.hll_sketch_agg("v", lg_k).alias("sk")))
     panes = panes.select(F.floor(F.col("pane_us") / F.lit(size_us)).cast("long").alias("block"),
-                         ((F.col("pane_us") % F.lit(size_us)) / F.lit(slide_us)).cast("int").alias("pos"),
+                         (F.pmod(F.col("pane_us"), F.lit(size_us)) / F.lit(slide_us)).cast("int").alias("pos"),
                          "n", "last", "sk")
     # Every position of each block with data, and of the block before it,
     # whose windows reach into it.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from moteflow.functions.domain import MUNICIPALITY_CODES, normal_privacy
 from moteflow.functions.lines import INTEGER_PATTERN, strip_blanks
 
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-SPACE_FILE_PATTERN = r"space_(\d+)\.[^/]*$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+SPACE_FILE_PATTERN = r"space_(\d+)\.[^/]*\z"
 
 
 def space_of_file(file_name) -> F.Column:

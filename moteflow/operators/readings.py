@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moteflow.functions.numbers import is_finite
 from moteflow.functions.timeparts import MICROS_PER_DAY
 
-STORED_KEY_PATTERN = r"^\d+-[0-3]$"
+STORED_KEY_PATTERN = r"^\d+-[0-3]\z"
 
 
 def valid_stored(stored: DataFrame) -> DataFrame:

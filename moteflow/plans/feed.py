@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moteflow.operators import feed, parse
-from moteflow.session import utc_session
+from moteflow.session import new_work_dir, utc_session
 from moteflow.sources import sinks, tables
 
 
@@ -36,38 +36,28 @@ def topic_record_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return parse.topic_rejects(tables.topic_feed(spark, folder))
 
 
-def feed_sort_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept raw lines in event-time order with their write position ``seq``."""
-    utc_session(spark)
-    return feed.sort_clean(tables.raw_feed(spark, folder)).select("line_no", "line", "read_time", "seq")
-
+def feed_sort_clean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the kept raw lines as text in event-time order; returns them with their position ``seq``.
 
-def run_feed_sort_clean(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the cleaned feed as text in event-time order; returns the kept lines."""
+    The files go to ``out``, or to a new folder under the checkpoint folder.
+    """
     utc_session(spark)
     cleaned = feed.sort_clean(tables.raw_feed(spark, folder))
-    sinks.write_sorted_lines(cleaned, out)
+    sinks.write_sorted_lines(cleaned, out or new_work_dir(spark, "sorted-feed"))
     return cleaned.select("line_no", "line", "read_time", "seq")
 
 
-def run_feed_publish(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the cleaned feed's records to one folder per topic, in seq order."""
+def feed_publish_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned feed's records to one folder per topic, in seq order; returns them.
+
+    The files go to ``out``, or to a new folder under the checkpoint folder.
+    """
     records = feed.publish_records(feed.sort_clean(tables.raw_feed(spark, folder)))
-    sinks.write_topic_records(records, out)
+    sinks.write_topic_records(records, out or new_work_dir(spark, "topics"))
     return records
 
 
-def feed_publish_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed-topic records of the cleaned feed, one per kept line."""
-    return feed.publish_records(feed.sort_clean(tables.raw_feed(spark, folder)))
-
-
 def feed_replay_batches(spark: SparkSession, folder: str, span="30 seconds") -> DataFrame:
     """Anchored replay batch of every kept line."""
     utc_session(spark)
     return feed.replay_batches(feed.sort_clean(tables.raw_feed(spark, folder)), span)
-
-
-def topic_consume_land(spark: SparkSession, folder: str) -> DataFrame:
-    """Tagged landing line of every feed-topic record (null when faulty)."""
-    return feed.consume_records(tables.topic_feed(spark, folder))

@@ -15,7 +15,7 @@ from moteflow.functions.domain import TEMPERATURE
 from moteflow.functions.numbers import round_tenth
 from moteflow.operators import frequent as freq
 from moteflow.operators import places, readings, slots, stats
-from moteflow.session import utc_session
+from moteflow.session import new_work_dir, utc_session
 from moteflow.sources import sinks, tables
 
 
@@ -231,16 +231,14 @@ def unplaced_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     return per_sensor.join(placed.select("sensor_id"), "sensor_id", "left_anti")
 
 
-def space_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The combined space listing: one row per placed sensor."""
-    placed, space_dim = _dims(spark, folder)
-    return places.space_listing(placed, space_dim)
-
+def space_dimension_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the dimensions and return the combined listing, one row per placed sensor.
 
-def run_space_dimension_load(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Load the dimensions: overwrite the sensor and space tables under ``out``,
-    export the listing as text, and store the faulty lines and duplicate
-    placements for review.  Returns the listing."""
+    Overwrites the sensor and space tables under ``out`` (by default a new
+    folder under the checkpoint folder), exports the listing as text, and
+    stores the faulty lines and duplicate placements for review.
+    """
+    out = out or new_work_dir(spark, "dimensions")
     locations = tables.mote_locations(spark, folder)
     placed, space_dim = _dims(spark, folder)
     sinks.write_dimensions(placed, space_dim, out)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moteflow.operators import places
+from moteflow.operators.feed import consume_records
 from moteflow.operators.parse import READING_COLUMNS
 from moteflow.session import new_work_dir, path_exists, utc_session
 from moteflow.sources import tables
@@ -165,12 +166,15 @@ def stream_parse_topic_records(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", *READING_COLUMNS)
 
 
-def topic_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed-topic records streamed into tagged landing files per type; returns the landed lines."""
-    root = new_work_dir(spark, "landing")
+def topic_consume_land(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the feed topics into tagged text files per type; returns each record's line (null when faulty).
+
+    Files, faulty records and consumed offsets go under ``out``, by default a
+    new folder under the checkpoint folder.  Run again with the same ``out``,
+    it lands only what was added since.
+    """
+    out = out or new_work_dir(spark, "landing")
     records = tables.stream_table(spark, folder, tables.TOPIC_FEED)
-    for q in topics.start_landing(records, f"{root}/landing", f"{root}/faulty", f"{root}/checkpoints", NOW):
+    for q in topics.start_landing(records, f"{out}/landing", f"{out}/faulty", f"{out}/checkpoints", NOW):
         q.awaitTermination()
-    return (spark.read.text(f"{root}/landing").withColumnRenamed("value", "line")
-            .select(F.col("sensor_type").cast("string").alias("topic"), "line"))
-
+    return consume_records(tables.topic_feed(spark, folder))

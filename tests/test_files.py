@@ -33,7 +33,7 @@ def test_dimension_load_writes_every_output(spark, tmp_path):
                                        ("locations/space_0000000002.txt", "oops")], LOCATIONS)
     write(spark, d, "space_registry", [(1, 1000, "Public ")], REGISTRY)
     out = str(tmp_path / "dims")
-    listing = reports.run_space_dimension_load(spark, d, out)
+    listing = reports.space_dimension_load(spark, d, out)
     assert [tuple(r) for r in listing.collect()] == [(1, 1, 10.5, 3.0, 1000, "public")]
     assert spark.read.text(f"{out}/listing").collect()[0].value == "1 1 10.5 3.0 1000 public"
     assert spark.read.parquet(f"{out}/faulty_lines").count() == 1
@@ -42,7 +42,7 @@ def test_dimension_load_writes_every_output(spark, tmp_path):
 
 def test_sorted_feed_file_is_in_seq_order(spark, tmp_path, small_dir):
     out = str(tmp_path / "sorted")
-    kept = feed_jobs.run_feed_sort_clean(spark, small_dir, out)
+    kept = feed_jobs.feed_sort_clean(spark, small_dir, out)
     parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
     text = []
     for p in parts:
@@ -54,7 +54,7 @@ def test_sorted_feed_file_is_in_seq_order(spark, tmp_path, small_dir):
 
 def test_topic_records_keep_seq_order(spark, tmp_path, small_dir):
     out = str(tmp_path / "topics")
-    feed_jobs.run_feed_publish(spark, small_dir, out)
+    feed_jobs.feed_publish_topics(spark, small_dir, out)
     for topic in ("0", "1", "2", "3"):
         seqs = [r.seq for r in spark.read.parquet(f"{out}/topic={topic}").collect()]
         assert seqs == sorted(seqs) and seqs

@@ -11,7 +11,7 @@ JOBS = [
     (feed.feed_sort_clean, sql.FEED_SORT_CLEAN),
     (feed.feed_publish_topics, sql.FEED_PUBLISH_TOPICS),
     (feed.feed_replay_batches, sql.FEED_REPLAY_BATCHES),
-    (feed.topic_consume_land, sql.TOPIC_CONSUME_LAND),
+    (streams.topic_consume_land, sql.TOPIC_CONSUME_LAND),
     (feed.parse_raw_lines, sql.PARSE_RAW_LINES),
     (feed.reject_raw_lines, sql.REJECT_RAW_LINES),
     (feed.parse_tagged_lines, sql.PARSE_TAGGED_LINES),

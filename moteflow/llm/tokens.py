@@ -13,6 +13,7 @@ labels of the arcs.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -58,15 +59,18 @@ class MergeAutomaton:
         order = np.argsort(born, kind="stable")
         by_level = [(t, born[t], left[t]) for k in range(1, level.max() + 1) for t in [order[level[order] == k]]]
         letters = sorted((i for t, i in vocab.items() if not t.endswith(WORD_END)), key=lambda i: born[i])
-        fresh: dict[int, np.ndarray] = {}  # the arcs of each state when its token was made
-        states = {np.packbits(np.ones(size, bool)).tobytes(): 0}
+        # Arcs after each token when it was made, and the arcs of each distinct state in the end.
+        row_of = {t: i for i, t in enumerate(letters)}
+        fresh = np.zeros((len(letters), (size + 7) // 8), np.uint8)
+        states = np.full((len(letters) + 1, (size + 7) // 8), 255, np.uint8)
+        known = {hashlib.blake2b(np.packbits(np.ones(size, bool)).tobytes()).digest(): 0}
         after = np.zeros(size, np.int32)
         gone = np.full(size, NEVER, np.int32)  # when the state at hand loses each arc
         for t in letters:
             if born[t] < 0:
                 arcs = np.ones(size, bool)
             else:
-                arcs = np.unpackbits(fresh[int(right[t])], count=size).view(bool)
+                arcs = np.unpackbits(fresh[row_of[int(right[t])]], count=size).view(bool)
                 for v, rank in lost.get(int(right[t]), ()):
                     if rank < born[t]:
                         arcs[v] = False
@@ -76,20 +80,22 @@ class MergeAutomaton:
             for tokens, rank, first in by_level:
                 at = np.searchsorted(rank, born[t])
                 arcs[tokens[at:]] = arcs[first[at:]] & (gone[first[at:]] > rank[at:])
-            fresh[t] = np.packbits(arcs)
+            fresh[row_of[t]] = np.packbits(arcs)
             for v, _ in taken:
                 arcs[v], gone[v] = False, NEVER
-            after[t] = states.setdefault(np.packbits(arcs).tobytes(), len(states))
-        self._pack(vocab, after, states, size)
+            packed = np.packbits(arcs)
+            after[t] = known.setdefault(hashlib.blake2b(packed.tobytes()).digest(), len(known))
+            states[after[t]] = packed
+        self._pack(vocab, after, states[:len(known)], size)
 
-    def _pack(self, vocab: dict[str, int], after: np.ndarray, states: dict[bytes, int], size: int) -> None:
+    def _pack(self, vocab: dict[str, int], after: np.ndarray, states: np.ndarray, size: int) -> None:
         """Keep one column for all tokens that the same states allow."""
         names = np.random.default_rng(7).integers(0, 1 << 63, len(states), np.uint64)
         column = np.zeros(size, np.uint64)
         for name, packed in zip(names, states):
-            column += np.unpackbits(np.frombuffer(packed, np.uint8), count=size) * name
+            column += np.unpackbits(packed, count=size) * name
         _, chosen, kind = np.unique(column, return_index=True, return_inverse=True)
-        self.arcs = [np.packbits(np.unpackbits(np.frombuffer(s, np.uint8), count=size)[chosen]).tobytes()
+        self.arcs = [np.packbits(np.unpackbits(s, count=size)[chosen]).tobytes()
                      for s in states]
         self.pieces: dict[str, tuple | None] = {}  # beginnings of tokens: the arcs inside and at the end of a word
         for text in sorted({t.removesuffix(WORD_END) for t in vocab}):

@@ -8,6 +8,7 @@ tagged landing lines.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,74 +66,95 @@ def consume_records(records: DataFrame) -> DataFrame:
                     tag_topic_record(F.col("topic"), F.col("value")).alias("line")))
 
 
-def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add the running sum of ``value`` in ``order`` without a single-partition window.
+# Lines are looked at in blocks of so many spans.
+BLOCK_SPANS = 120
 
-    Rows are range-partitioned and sorted; each partition's sum (one small
-    row per partition) gives its starting offset, and one ordered pandas scan
-    per partition adds the running sum within it.
-    """
-    checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    sums = tagged.groupBy("_part").agg(F.sum(value).alias("_s"))
-    # One row per partition: a running sum over a handful of rows.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_part", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
-    joined = tagged.join(F.broadcast(offsets), "_part")
-    fields = [f for f in joined.schema.fields if f.name not in ("_part", "_offset")]
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{name}` bigint"
-    keep = [f.name for f in fields]
 
-    def scan(batches):
-        acc = 0
-        for pdf in batches:
-            run = pdf[value].astype("int64").cumsum() + acc
-            if len(run):
-                acc = int(run.iloc[-1])
-            out = pdf[keep].copy()
-            out[name] = pdf["_offset"].astype("int64") + run
-            yield out
+def last_anchors(times: np.ndarray, first: np.ndarray, span: int) -> np.ndarray:
+    """The last anchor in ``times`` of the chain that starts at each position of ``first``."""
+    at = first
+    while True:
+        ahead = np.searchsorted(times, times[at] + span, "right")
+        if (ahead == len(times)).all():
+            return times[at]
+        at = np.where(ahead < len(times), ahead, at)
 
-    return joined.mapInPandas(scan, out_schema)
 
+def _block_ends(block_us: int, span: int):
+    """For one block's times: where each possible first anchor leads.
 
-def _anchor_scan(span_us: int):
-    """Ordered scan over rows sorted by (segment, seq): anchored batch starts."""
+    The batch that is open when a block starts ends within one span of that
+    start, so only the times in that span and the next one can be the first
+    anchor.  Of neighbours that lead to the same last anchor the latest stays.
+    """
+    def ends(block: pd.DataFrame) -> pd.DataFrame:
+        times = np.sort(block["t_us"].to_numpy())
+        start = times[0] - times[0] % block_us
+        first = np.arange(min(len(times), np.searchsorted(times, start + span, "right") + 1))
+        last = last_anchors(times, first, span)
+        stays = np.append(last[1:] != last[:-1], True)
+        return pd.DataFrame({"block_us": [start], "first": [times[first[stays]]], "last": [last[stays]]})
+    return ends
+
+
+def _open_anchors(span: int):
+    """For blocks in order: the anchor of the batch that is open when each starts."""
     def scan(batches):
-        segment, anchor = None, None
+        anchor = None
         for pdf in batches:
-            segs = pdf["segment"].to_numpy()
-            times = pdf["t_us"].to_numpy()
-            starts = times.copy()
-            for i in range(len(times)):
-                if segs[i] != segment or times[i] > anchor + span_us:
-                    segment, anchor = segs[i], times[i]
-                starts[i] = anchor
-            yield pd.DataFrame({"line_no": pdf["line_no"].to_numpy(), "start_us": starts})
+            opened = []
+            for first, last in zip(pdf["first"], pdf["last"]):
+                opened.append(anchor)
+                at = 0 if anchor is None else np.searchsorted(first, anchor + span, "right")
+                if at < len(first):
+                    anchor = int(last[at])
+            yield pd.DataFrame({"block_us": pdf["block_us"], "open_us": pd.array(opened, "Int64")})
     return scan
 
 
+def _starts(span: int):
+    """The batch start of each of one block's times, given the batch open before it."""
+    def label(block: pd.DataFrame) -> pd.DataFrame:
+        times = np.sort(block["t_us"].to_numpy())
+        opened = block["open_us"].iloc[0]
+        starts = np.empty_like(times)
+        at = 0
+        if not pd.isna(opened):
+            at = np.searchsorted(times, int(opened) + span, "right")
+            starts[:at] = int(opened)
+        while at < len(times):
+            stop = np.searchsorted(times, times[at] + span, "right")
+            starts[at:stop] = times[at]
+            at = stop
+        return pd.DataFrame({"t_us": times, "start_us": starts})
+    return label
+
+
 def replay_batches(cleaned: DataFrame, span="30 seconds") -> DataFrame:
-    """Anchored replay batches of the time-sorted cleaned feed.
+    """Anchored replay batches of the cleaned feed.
 
     The first line anchors a batch, which takes every following line up to
     and including anchor + span; the first line past that anchors the next.
-    A line more than ``span`` after its predecessor always starts a batch,
-    so the feed splits there into independent segments.  Segments are
-    range-partitioned whole and each partition is scanned once in order;
-    batch numbers are the anchors' positions in time order.
+
+    That chain is cut into blocks of time.  Each block finds on its own where
+    every possible first anchor leads; one ordered pass over these short
+    summaries tells which batch is open at each block's start, and then all
+    blocks label their times at once.  Only distinct times are grouped, so a
+    block's size is bounded by the clock's resolution, however many lines
+    share a time.  Batch numbers are the anchors' positions in time order.
     """
     span_us = seconds(span) * MICROS_PER_SECOND
-    lines = cleaned.select("line_no", "seq", F.unix_micros("read_time").alias("t_us"))
-    prev = lines.select((F.col("seq") + 1).alias("seq"), F.col("t_us").alias("prev_us"))
-    marked = (lines.join(prev, "seq", "left")
-              .withColumn("brk", (F.col("prev_us").isNull()
-                                  | (F.col("t_us") > F.col("prev_us") + F.lit(span_us))).cast("long"))
-              .drop("prev_us"))
-    segmented = running_total(marked, "seq", "brk", "segment")
-    local = (segmented.select("line_no", "seq", "t_us", "segment")
-             .repartitionByRange("segment").sortWithinPartitions("segment", "seq")
-             .mapInPandas(_anchor_scan(span_us), "line_no long, start_us long"))
-    anchors = number_in_order(local.select("start_us").distinct(), "start_us", name="batch_no")
-    return (local.join(anchors, "start_us")
+    block_us = span_us * BLOCK_SPANS
+    lines = cleaned.select("line_no", F.unix_micros("read_time").alias("t_us"))
+    checkpoint_root(cleaned.sparkSession)
+    times = (lines.select("t_us").distinct()
+             .withColumn("block_us", F.col("t_us") - F.pmod(F.col("t_us"), F.lit(block_us))).checkpoint())
+    ends = times.groupBy("block_us").applyInPandas(
+        _block_ends(block_us, span_us), "block_us long, first array<long>, last array<long>")
+    opened = (ends.repartition(1).sortWithinPartitions("block_us")
+              .mapInPandas(_open_anchors(span_us), "block_us long, open_us long"))
+    starts = (times.join(opened, "block_us").groupBy("block_us")
+              .applyInPandas(_starts(span_us), "t_us long, start_us long").checkpoint())
+    anchors = number_in_order(starts.select("start_us").distinct(), "start_us", name="batch_no")
+    return (lines.join(starts.join(anchors, "start_us"), "t_us")
             .select("line_no", "batch_no", F.timestamp_micros("start_us").alias("batch_start")))

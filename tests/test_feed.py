@@ -19,16 +19,6 @@ def test_number_in_order_is_a_dense_global_position(spark):
     assert got == want
 
 
-def test_running_total_matches_a_cumulative_sum(spark):
-    rows = [(i, i % 3 == 0) for i in range(1, 500)]
-    df = spark.createDataFrame(rows, "seq long, flag boolean").withColumn("flag", F.col("flag").cast("long"))
-    got = {r.seq: r.run for r in feed.running_total(df.repartition(5), "seq", "flag", "run").collect()}
-    acc = 0
-    for seq, flag in rows:
-        acc += int(flag)
-        assert got[seq] == acc
-
-
 def lines_at(spark, seconds):
     base = dt.datetime(2020, 3, 1, tzinfo=UTC)
     rows = [(i + 1, base + dt.timedelta(seconds=s), i + 1) for i, s in enumerate(seconds)]
@@ -62,6 +52,18 @@ def test_anchored_batches_match_a_sequential_scan(spark):
     assert [b for _, b in got] == [b for b, _ in want]
 
 
+def test_dense_feed_without_gaps_matches_a_sequential_scan(spark):
+    rng = random.Random(6)
+    times, t = [], -7000.0
+    for _ in range(6000):
+        t += rng.choice([0.0, 0.25, 1.5, 7.0])
+        times.append(t)
+    out = feed.replay_batches(lines_at(spark, times), "30 seconds").collect()
+    base = dt.datetime(2020, 3, 1, tzinfo=UTC)
+    got = [(r.batch_no, (r.batch_start.astimezone(UTC) - base).total_seconds()) for r in sorted(out, key=lambda r: r.line_no)]
+    assert got == brute_batches(times, 30.0)
+
+
 def test_sort_clean_and_publish(spark):
     # Made-up raw lines out of time order, one faulty and one repeated.
     raw = spark.createDataFrame([

@@ -7,25 +7,22 @@ the good documents it rejects stays under the permitted rate, with the error
 chance shared over all cutoffs tried.  Of the allowed cutoffs the strictest is
 used; a language with too few labels gets none and loses nothing by the rule.
 
-Counting within texts works on arrays of words; everything after it is
-DataFrame expressions.
+All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moteflow.llm.batches import add_from_text, held, read_table, small_side
-from moteflow.llm.words import line_ranges, mix, range_byte_hashes, run_hashes, split_words, word_hashes
+from moteflow.llm.batches import held, read_table, small_side
 
 RUN = 3
-_SYMBOL = np.zeros(256, bool)
-_SYMBOL[list(b"#*$%&|<>")] = True
+WORD = r"[^\x20\x09-\x0D]"
+SPACES = " \t\n\v\f\r"
+SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 # Cutoffs tried for each measure: a text fails if the measure is above.
 CUTOFFS = {
@@ -41,45 +38,6 @@ ERROR_CHANCE = 0.05
 LEAST_WORDS = 50
 
 
-def _seen_before(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value, whether its owner has it earlier, and whether its owner has it twice or more."""
-    keys = mix(values ^ mix(owner.astype(np.uint64), 3))
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    earlier, repeated = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    earlier[order[1:]] = same
-    repeated[order[1:]] = same
-    repeated[order[:-1]] |= same
-    return earlier, repeated
-
-
-def count_texts(texts: pa.Array) -> list[np.ndarray]:
-    """The ``COUNTS`` of each text of a ``large_string`` array."""
-    words = split_words(texts)
-    rows = len(words.first) - 1
-
-    def per_text(marks: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[edges])
-
-    chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80, dtype=np.int64)])
-    lengths = chars[words.end] - chars[words.start]
-    owner = np.repeat(np.arange(rows), words.counts())
-    runs = run_hashes(word_hashes(words), RUN)
-    inside = owner[:len(runs)] == owner[RUN - 1:]
-    at = np.flatnonzero(inside)
-    _, repeated = _seen_before(runs[at], owner[at])
-    cover = np.zeros(len(owner) + RUN, np.int64)
-    for k in range(RUN):
-        cover[at[repeated] + k] = 1
-    start, end, text_of = line_ranges(words.data, words.edges)
-    worded = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
-    start, end, text_of = start[worded], end[worded], text_of[worded]
-    again, _ = _seen_before(range_byte_hashes(words.data, start, end), text_of)
-    return [words.counts(), per_text(lengths, words.first), per_text(_SYMBOL[words.data], words.edges),
-            np.bincount(text_of, minlength=rows), np.bincount(text_of[again], minlength=rows),
-            per_text(cover[:len(owner)], words.first)]
-
-
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add counts of each whole text (null: none).
 
@@ -87,9 +45,41 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_lines`` (with a word), ``n_dup_lines`` (those equal to an earlier
     line) and ``n_repeat_words`` (words in three-word runs that the text has
     twice or more).
+
+    Equal runs are found by sorting plain numbers: the upper bits of a run's
+    hash followed by the run's place in the text.
     """
-    return add_from_text(docs, text, ", ".join(f"{c} bigint" for c in COUNTS),
-                         lambda texts: [pa.array(c, pa.int64()) for c in count_texts(texts)])
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in COUNTS]
+    following = ", ".join(f"get(_hashes, i + {k})" for k in range(1, RUN))
+    steps = {
+        "_body": f"coalesce(cast(`{text}` AS string), '')",
+        "_words": rf"regexp_extract_all(_body, r'{WORD}+', 0)",
+        "_lines": rf"filter(split(_body, '\n'), line -> btrim(line, '{SPACES}') != '')",
+        "_hashes": "transform(_words, word -> xxhash64(word))",
+        "_runs": f"transform(slice(_hashes, 1, greatest(size(_hashes) - {RUN - 1}, 0)), (hash, i) -> xxhash64(hash, {following}))",
+        "_bits": "length(bin(size(_runs)))",
+        "_sorted": "if(size(array_distinct(_runs)) = size(_runs), array(), sort_array("
+                   "transform(_runs, (hash, place) -> shiftleft(shiftright(hash, _bits), _bits) + place)))",
+        "_repeated": "sort_array(transform(filter(_sorted, (x, i) -> shiftright(x, _bits) = shiftright(get(_sorted, i - 1), _bits)"
+                     " OR shiftright(x, _bits) = shiftright(get(_sorted, i + 1), _bits)),"
+                     " x -> x - shiftleft(shiftright(x, _bits), _bits)))",
+    }
+    staged = docs
+    for name, step in steps.items():
+        staged = staged.withColumn(name, F.expr(step))
+    counts = {
+        "n_words": "size(_words)",
+        "word_chars": "length(array_join(_words, ''))",
+        "n_symbols": f"length(_body) - length(translate(_body, '{SYMBOLS}', ''))",
+        "n_lines": "size(_lines)",
+        "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
+        # Each repeated run adds the words that the one before it doesn't reach.
+        "n_repeat_words": f"aggregate(_repeated, named_struct('n', 0L, 'reach', 0L), (done, place) -> "
+                          f"named_struct('n', done.n + place + {RUN} - greatest(place, done.reach), 'reach', place + {RUN}), done -> done.n)",
+    }
+    # Filters on generated columns stay above the generator, so no count is made twice.
+    row = F.array(F.struct(*[F.expr(counts[c]).cast("long").alias(c) for c in COUNTS]))
+    return staged.select(*kept, F.inline(row))
 
 
 def base_failed() -> Column:
@@ -153,7 +143,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with the same columns."""
-    cutoffs = fit_cutoffs(measure(docs.select("doc_id", "lang", "text")), labels)
+    labelled = docs.select("doc_id", "lang", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    cutoffs = fit_cutoffs(measure(labelled), labels)
     return judge(measure(docs), cutoffs).where("kept").select(*docs.columns)
 
 

@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 
-import pyarrow as pa
 import texts
 from tokenizers import Tokenizer
 
@@ -57,9 +56,11 @@ def test_tokens_equal_the_library(spark):
         assert rows[i].out == own.decode(bytes(rows[i].ids)) == library.decode(ids, skip_special_tokens=False)
 
 
-def test_counts_equal_a_plain_count():
-    rows = [t for _, t in texts.copies(seed=3)] + ["a a a a", "a\na\n b \n b "]
-    for text, found in zip(rows, zip(*[c.tolist() for c in quality.count_texts(pa.array([t or "" for t in rows], pa.large_string()))])):
+def test_counts_equal_a_plain_count(spark):
+    rows = [t for _, t in texts.copies(seed=3)] + ["a a a a", "a\na\n b \n b ", "x y z x y z x y", "#1 $2\x0b\n\x0b\n<é> & a\x00b"]
+    counted = quality.measure(texts.frame(spark, list(enumerate(rows)))).select("doc_id", *quality.COUNTS).collect()
+    assert len(counted) == len(rows)
+    for text, found in ((rows[r[0]], tuple(r[1:])) for r in counted):
         w, lines = texts.words(text), [line for line in (text or "").split("\n") if texts.words(line)]
         runs = Counter(zip(w, w[1:], w[2:]))
         repeated = {i + k for i in range(len(w) - 2) if runs[w[i], w[i + 1], w[i + 2]] > 1 for k in range(3)}
@@ -76,7 +77,8 @@ def test_cutoffs_lose_few_good_documents(spark):
     good = [i for i, _ in rows if not (i % 10 == 0 and i % 500)]
     assert len(kept & set(good)) >= 0.98 * len(good) and len(kept) < len(good) + 40
     few = quality.good_documents(docs, labels.where("doc_id < 40"))
-    assert few.count() == len(rows)  # too few labels for any cutoff
+    # Too few labels for any cutoff: only the texts that repeat one word throughout go.
+    assert {r.doc_id for r in few.collect()} == {i for i, _ in rows if i % 997}
 
 
 def test_chat_texts_survive_their_template(spark):

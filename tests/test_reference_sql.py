@@ -1,12 +1,15 @@
 """Every exact job against its reference SQL, on the smallest tables and the odd ones."""
 
+import os
+
 import pytest
 
 from compare import assert_same_rows, duck_connection
-from conftest import DATA_DIR
 from moteflow.plans import feed, reports, streams
 from moteflow.plans import reference_sql as sql
 
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
 JOBS = [
     (feed.feed_sort_clean, sql.FEED_SORT_CLEAN),
     (feed.feed_publish_topics, sql.FEED_PUBLISH_TOPICS),

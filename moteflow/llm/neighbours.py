@@ -42,12 +42,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Centroids:
-    """Centroids with a graph that links each to its nearest ones."""
+    """Centroids with a graph that links each filled list's to its nearest ones.
+
+    Equal vectors count once in the fit, so however many there are, they draw
+    only one centroid to their place.
+    """
 
     def __init__(self, sample: np.ndarray, longest: float, lists: int, rounds: int = 12):
         self.longest = longest
-        self.sizes, self.least = np.zeros(lists, int), 0
-        points = self.lifted(sample)
+        points = np.unique(self.lifted(sample), axis=0)
+        lists = min(lists, len(points))
         rng = np.random.default_rng(5)
         self.points = points[rng.choice(len(points), lists, replace=False)]
         weight = np.ones(lists)
@@ -59,9 +63,16 @@ class Centroids:
             np.add.at(total, near, points)
             self.points = np.where(size[:, None] > 0, total / np.maximum(size, 1)[:, None], self.points)
             weight *= np.clip(size * lists / len(points), 0.5, 2) ** 0.3
-        order = np.argsort(_distances(self.points, self.points), axis=1, kind="stable")
+
+    def link(self, sizes: dict[int, int], least: int) -> None:
+        """Build the graph over the lists that hold vectors; a query reads at least ``least`` of these if it can."""
+        self.numbers = np.array(sorted(sizes))
+        self.sizes, self.least = np.array([sizes[n] for n in self.numbers]), least
+        self.filled = self.points[self.numbers]
+        order = np.argsort(_distances(self.filled, self.filled), axis=1, kind="stable")
         # Random links beside the near ones keep distant groups of centroids reachable.
-        self.links = np.hstack([order[:, :LINKS + 1], rng.integers(0, lists, (lists, 4))])
+        further = np.random.default_rng(6).integers(0, len(order), (len(order), 4))
+        self.links = np.hstack([order[:, :LINKS + 1], further])
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.longest ** 2 - (vectors * vectors).sum(1), 0))
@@ -78,12 +89,12 @@ class Centroids:
     def probes(self, queries: np.ndarray) -> list[np.ndarray]:
         """Lists to read for each query, found by walking the graph from a few entries."""
         queries = np.hstack([queries, np.zeros((len(queries), 1))])
-        width = min(PROBES, len(self.points))
-        beam = np.tile(np.linspace(0, len(self.points) - 1, width).astype(int), (len(queries), 1))
+        width = min(PROBES, len(self.filled))
+        beam = np.tile(np.linspace(0, len(self.filled) - 1, width).astype(int), (len(queries), 1))
         while True:
             reached = np.sort(np.hstack([beam, self.links[beam].reshape(len(queries), -1)]), axis=1)
-            far = ((self.points * self.points).sum(1)[reached]
-                   - 2 * np.einsum("qd,qkd->qk", queries, self.points[reached]))
+            far = ((self.filled * self.filled).sum(1)[reached]
+                   - 2 * np.einsum("qd,qkd->qk", queries, self.filled[reached]))
             far[:, 1:][reached[:, 1:] == reached[:, :-1]] = np.inf
             best = np.take_along_axis(reached, np.argsort(far, axis=1, kind="stable")[:, :width], 1)
             if np.array_equal(best, beam):
@@ -91,13 +102,13 @@ class Centroids:
             beam = best
         out = []
         for query, found in zip(queries, beam):
-            far = np.sqrt(_distances(query[None], self.points[found])[0])
+            far = np.sqrt(_distances(query[None], self.filled[found])[0])
             near = found[far <= far[0] * PROBE_RATIO]
             if self.sizes[near].sum() < self.least:
                 # Too few vectors so close by: take the nearest lists of all until there are enough.
-                near = np.argsort(_distances(query[None], self.points)[0], kind="stable")
+                near = np.argsort(_distances(query[None], self.filled)[0], kind="stable")
                 near = near[:np.searchsorted(np.cumsum(self.sizes[near]), self.least) + 1]
-            out.append(near)
+            out.append(self.numbers[near])
         return out
 
 
@@ -170,9 +181,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     share = vectors.sparkSession.sparkContext.broadcast
     centroids = Centroids(sample, longest, lists)
     listed = held(_listed(stored, Centroids.lists_of, share(centroids)))
-    for row in listed.groupBy("list").count().collect():
-        centroids.sizes[row["list"]] = row["count"]
-    centroids.least = REPLICAS * (count + 1)  # a vector is in so many lists at most
+    # A vector is in at most REPLICAS lists.
+    centroids.link({row["list"]: row["count"] for row in listed.groupBy("list").count().collect()}, REPLICAS * (count + 1))
     postings = _blocks(listed, "stored")
     probes = _blocks(held(_listed(asked, Centroids.probes, share(centroids))), "asked")
     found = (probes.join(postings, "list").select("asked", "stored")

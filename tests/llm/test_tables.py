@@ -5,7 +5,7 @@ import texts
 from pyspark.sql import functions as F
 
 from moteflow.llm.mixing import mix_sources, mixed_texts, word_count
-from moteflow.llm.neighbours import nearest
+from moteflow.llm.neighbours import Centroids, nearest
 from moteflow.llm.sharding import hilbert_index, hilbert_shards
 
 
@@ -75,3 +75,20 @@ def test_nearest_finds_most_and_scores_exactly(spark):
         assert all(abs(r.score - scores[r.vec_id]) < 1e-9 for r in own)
         hits += len({r.vec_id for r in own} & set(best.tolist()))
     assert hits >= 0.9 * 20 * 150 and all(r.query_id < 3000 and r.vec_id < 3000 for r in found)
+
+
+def test_lists_near_a_very_common_vector_are_read():
+    rng = np.random.default_rng(1)
+    made = rng.normal(size=(20_000, 16)) + rng.normal(size=(300, 16))[rng.integers(0, 300, 20_000)] * 2
+    made[::3] = made[0]
+    centroids = Centroids(made, np.sqrt((made * made).sum(1).max()), 300)
+    lists = centroids.lists_of(made)
+    numbers, sizes = np.unique(np.concatenate(lists), return_counts=True)
+    centroids.link(dict(zip(numbers.tolist(), sizes.tolist())), 84)
+    queries = made[0] + rng.normal(size=(100, 16)) * 0.5
+    others = np.flatnonzero(np.arange(len(made)) % 3)
+    hits = 0
+    for query, read in zip(queries, centroids.probes(queries)):
+        best = others[np.argsort(-(made[others] @ query))[:20]]
+        hits += sum(bool(np.isin(lists[i], read).any()) for i in best)
+    assert hits >= 0.95 * 20 * len(queries)

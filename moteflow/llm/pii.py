@@ -84,15 +84,18 @@ def _emails(text: str):
 
 
 def _accounts(text: str):
-    for m in _IBAN.finditer(text):
+    m = _IBAN.search(text)
+    while m:
         # The account may be followed by other capitals: try the ends at its blanks, longest first.
-        end = m.end()
-        while end > m.start():
-            account = text[m.start():end].replace(" ", "")
+        start, end = m.span()
+        while end > start:
+            account = text[start:end].replace(" ", "")
             if 15 <= len(account) <= 34 and mod97(account):
-                yield m.start(), end
+                yield start, end
                 break
-            end = text.rfind(" ", m.start(), end)
+            end = text.rfind(" ", start, end)
+        # What follows, or what a failed match covers, may hold the next account.
+        m = _IBAN.search(text, max(end, start + 1))
 
 
 def _proposed(text: str):

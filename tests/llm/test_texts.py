@@ -38,6 +38,13 @@ def test_accounts_need_their_checksum_and_identity_numbers_their_context():
     assert pii.find_spans("GB83 WEST 1234 5698 7654 32, part 123-45-6789") == []
 
 
+def test_accounts_side_by_side_are_all_found():
+    # The standards' printed sample accounts; the code before them is made up.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+    text = " ".join(["IBAN AB12", *accounts])
+    assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == accounts
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = pii.with_personal_data(texts.frame(spark, list(enumerate(texts.ODD)))).collect()
     assert len(rows) == len(texts.ODD) and all(r.pii == [] for r in rows)

@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType
 from moteflow.llm.batches import add_from_text, held, read_table, small_side
 from moteflow.llm.links import components
 from moteflow.llm.words import mix, shared, shingle_sets, split_words, word_hashes
+from moteflow.session import new_work_dir
 
 BANDS, ROWS = 24, 4
 PERCENT = 80
@@ -175,9 +176,20 @@ def near_duplicates(docs: DataFrame, length: int = 5, text: str = "text", key: s
 
 
 def distinct_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row of each group of near-duplicates, the one with the smallest key; the columns stay."""
-    kept = near_duplicates(docs, key=key).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """One row of each group of near-duplicates, the one with the smallest key (null last); the columns stay.
+
+    Keys may be null or repeated: rows are told apart by numbers of their own,
+    which are written with them so that every later read sees the same ones.
+    """
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates(numbered, key="_row").select("_row", "component_id")
+    order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "_row")
+    kept = (numbered.select("_row", key).join(groups, "_row").groupBy("component_id")
+            .agg(F.min(order).alias("_first")).select("_first._row"))
+    return numbered.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:

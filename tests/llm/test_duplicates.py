@@ -48,6 +48,12 @@ def test_distinct_documents_keep_texts_without_words(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3, 4}
 
 
+def test_distinct_documents_with_null_and_repeated_keys(spark):
+    rows = [(None, "only here"), (None, "a b c"), (1, "a b c"), (2, "d e f"), (2, "d e f"), (2, "g h i"), (None, "j k"), (None, "j k")]
+    kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, "only here"), (1, "a b c"), (2, "d e f"), (2, "g h i"), (None, "j k")])
+
+
 def test_lines_equal_a_scan_in_order(spark):
     rows, seen, expected = texts.copies(seed=4), [], {}
     for k, text in rows:

@@ -1,14 +1,15 @@
 """Remove lines that are the same as, or nearly the same as, an earlier line.
 
-A line is the set of its runs of five words.  Two lines match if their sets are
-at least 80 % alike, which an exact similarity join finds: each line's runs are
-ordered from rare to common, and matching lines must share one of the first
-few (the prefix).  The places of the shared run and the lengths of the sets rule
-out most other pairs before the sets are compared.
-
-How common a run is comes from a count-min sketch; any order gives the same
-matches, a good one only makes fewer candidates.  A run that the sketch knows
-to be unique has no partner and is never passed on, so most lines aren't either.
+A line is the set of its words.  Two lines match if their sets are at least
+80 % alike, which an exact similarity join finds: each line's words are ordered
+from rare to common, and matching lines must share one of the first few (the
+prefix).  The places of the shared word, the lengths of the sets and the
+parities of their words' hashes rule out most other pairs before the sets are
+compared.
+
+How common a word is comes from a count-min sketch; any order gives the same
+matches, a good one only makes fewer candidates.  A word that the sketch knows
+to be unique has no partner and is never passed on.
 """
 
 from __future__ import annotations
@@ -19,62 +20,61 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from moteflow.llm.batches import add_from_text, held, read_table, rows_from_text
+from moteflow.llm.batches import add_from_text, held, read_table, rows_from_text, small_side
 from moteflow.llm.sketch import WIDTH_BITS, Frequent, count_keys
-from moteflow.llm.words import line_ranges, mix, shared, span_hashes, split_words, word_hashes
+from moteflow.llm.words import line_ranges, mix, shared, split_words, word_hashes
 
-RUN = 5
 PERCENT = 80
-# Counts that separate rare from common runs.
-LEVELS = (2, 16)
+# Counts that separate rare from common words.
+LEVELS = (2, 16, 128, 1024)
+PARITIES = ("low", "high")
 
 
-def _line_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of words in order of line, the line of each, and the text and number of every line.
+def _words(texts: pa.Array) -> np.ndarray:
+    return word_hashes(split_words(texts))
 
-    A line of fewer than five words is one run, a line without words has none.
-    """
-    words = split_words(texts)
-    start, _, text_of = line_ranges(words.data, words.edges)
-    number = np.arange(len(start)) - np.searchsorted(text_of, text_of)
-    first = np.append(np.searchsorted(words.start, start), len(words.start))
-    size = np.diff(first)
-    line_of = np.repeat(np.arange(len(size)), size)
-    begin = np.arange(len(line_of))
-    end = np.minimum(begin + RUN, first[1:][line_of])
-    keep = (end - begin == RUN) | (begin == first[:-1][line_of])
-    return span_hashes(word_hashes(words), begin[keep], end[keep]), line_of[keep], text_of, number
+
+def _parities(words: np.ndarray, start: np.ndarray) -> list[pa.Array]:
+    """128 bits for each set: every word flips one, so sets differ in at least as many words as bits."""
+    bit = mix(words, 21) >> np.uint64(57)
+    flips = np.uint64(1) << (bit & np.uint64(63))
+    return [pa.array(np.bitwise_xor.reduceat(np.where(bit >> np.uint64(6) == half, flips, np.uint64(0)), start).view(np.int64))
+            for half in (0, 1)]
 
 
 def _matchable(texts: pa.Array, frequent: Frequent) -> tuple:
-    """Lines whose prefix has a run that may occur elsewhere; equal lines always do.
+    """Lines whose prefix has a word that may occur elsewhere; equal lines always do.
 
-    Gives the text, number, identity and set of each, and the runs of its
-    prefix that may occur elsewhere with their places.
+    Gives the text, number, identity, size, parities and set of each, and the
+    words of its prefix that may occur elsewhere with their places.
     """
-    runs, line_of, text_of, number = _line_runs(texts)
-    order = np.lexsort((runs, frequent.level(runs), line_of))
-    runs, line_of = runs[order], line_of[order]
-    new = np.ones(len(runs), bool)
-    new[1:] = (runs[1:] != runs[:-1]) | (line_of[1:] != line_of[:-1])
-    runs, line_of = runs[new], line_of[new]
-    common = frequent.level(runs) > 0
-    lines, start = np.unique(line_of, return_index=True)
-    end = np.append(start[1:], len(runs))
-    prefix_end = start + (end - start) - -(-(end - start) * PERCENT // 100) + 1
-    seen = np.concatenate([[0], np.cumsum(common)])
-    chosen = np.flatnonzero(seen[prefix_end] > seen[start])
-    lines = lines[chosen]
-    identity, sets, keys, places = [], [], [], []
-    for a, b, c in zip(start[chosen].tolist(), prefix_end[chosen].tolist(), end[chosen].tolist()):
-        at = np.flatnonzero(common[a:b])
-        identity.append(mix(runs[a:c], 9).sum(dtype=np.uint64))
-        sets.append(np.sort(runs[a:c]).tobytes())
-        keys.append(runs[a:b][at].view(np.int64))
-        places.append(at)
-    ints = pa.list_(pa.int64())
-    return (text_of[lines], pa.array(number[lines]), pa.array(np.array(identity, np.uint64).view(np.int64)),
-            pa.array(end[chosen] - start[chosen]), pa.array(sets, pa.binary()), pa.array(keys, ints), pa.array(places, ints))
+    found = split_words(texts)
+    begin, _, text_of = line_ranges(found.data, found.edges)
+    number = np.arange(len(begin)) - np.searchsorted(text_of, text_of)
+    line_of = np.repeat(np.arange(len(begin)), np.diff(np.append(np.searchsorted(found.start, begin), len(found.start))))
+    words = word_hashes(found)
+    order = np.lexsort((words, line_of))
+    words, line_of = words[order], line_of[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line_of[1:] != line_of[:-1])
+    words, line_of = words[new], line_of[new]
+
+    level = frequent.level(words)
+    lines, start, size = np.unique(line_of, return_index=True, return_counts=True)
+    order = np.lexsort((level, line_of))
+    place = np.arange(len(words)) - np.repeat(start, size)
+    key = (level[order] > 0) & (place < np.repeat(size - -(-size * PERCENT // 100) + 1, size))
+    keys = np.bincount(np.repeat(np.arange(len(lines)), size)[key], minlength=len(lines))
+
+    kept = keys > 0
+    words_kept = words[np.repeat(kept, size)]
+    lines, size = lines[kept], size[kept]
+    edges = np.concatenate([[0], np.cumsum(size)])
+    sets = pa.Array.from_buffers(pa.binary(), len(lines), [None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(words_kept)])
+    key_edges = np.concatenate([[0], np.cumsum(keys[kept])]).astype(np.int32)
+    return (text_of[lines], pa.array(number[lines]), pa.array(np.add.reduceat(mix(words_kept, 9), edges[:-1]).view(np.int64)),
+            pa.array(size), *_parities(words_kept, edges[:-1]), sets,
+            *[pa.ListArray.from_arrays(key_edges, pa.array(v)) for v in (words[order][key].view(np.int64), place[key])])
 
 
 @F.arrow_udf(BooleanType())
@@ -88,16 +88,20 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _possible(a: str, b: str) -> Column:
-    """Whether sets of these sizes that first meet at these places can be alike enough."""
+    """Whether sets of these sizes and parities that first meet at these places can be alike enough."""
     sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
     rest = F.least(*[F.col(f"{s}.size") - F.col(f"{s}.place") for s in (a, b)])
     least, most = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
-    return (100 * least >= PERCENT * most) & ((100 + PERCENT) * rest >= PERCENT * sizes)
+    differ = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in PARITIES)
+    return ((100 * least >= PERCENT * most) & ((100 + PERCENT) * rest >= PERCENT * sizes)
+            & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes))
 
 
-def _with_earlier_match(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _with_earlier_match(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct ``line`` of pairs (``line``, ``other``) that are alike."""
     pairs = held(pairs.distinct())
+    needed = held(pairs.select("line").union(pairs.select("other")).distinct())
+    sets = held(lines.select("line", "set").join(small_side(needed), "line", "left_semi").groupBy("line").agg(F.first("set").alias("set")))
     for side in ("line", "other"):
         pairs = pairs.join(sets.select(F.col("line").alias(side), F.col("set").alias(f"_{side}")), side)
     return held(pairs.where(_alike("_line", "_other")).select("line").distinct())
@@ -107,25 +111,26 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """``_row`` and the numbers (from 0) of the lines to remove, for rows that have some.
 
     Lines are ordered by ``key``, then by their number.  Every line is
-    compared with the earliest line that shares a prefix run; those without a
+    compared with the earliest line that shares a prefix word; those without a
     match there are compared with all others that do.
     """
-    frequent = count_keys(docs, text, lambda texts: _line_runs(texts)[0], LEVELS, depth=1, width_bits=width_bits)
+    frequent = count_keys(docs, text, _words, LEVELS, depth=1, width_bits=width_bits)
     known = docs.sparkSession.sparkContext.broadcast(frequent)
-    schema = "number bigint, line bigint, size bigint, set binary, runs array<bigint>, places array<bigint>"
+    schema = "number bigint, line bigint, size bigint, low bigint, high bigint, set binary, words array<bigint>, places array<bigint>"
     lines = held(rows_from_text(docs.select(F.struct(F.col(key).alias("key"), "_row").alias("_of"), text), "_of", text, schema,
                                 lambda texts: _matchable(texts, known.value)))
     place = F.struct("_of", "number")
-    sets = held(lines.groupBy("line").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("size", "set", "runs", "places")]))
-    prefix = (sets.select("line", "first", "size", F.explode(F.arrays_zip("runs", "places")).alias("_at"))
-              .select(F.col("_at.runs").alias("run"), F.struct("first", "line", "size", F.col("_at.places").alias("place")).alias("mine")))
-    pivots = prefix.groupBy("run").agg(F.min("mine").alias("pivot"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    members = held(prefix.join(pivots, "run").where("mine.line != pivot.line"))
-    near = _with_earlier_match(members.where(_possible("mine", "pivot")).select("mine.line", F.col("pivot.line").alias("other")), sets)
-    open_lines = members.join(near, F.col("mine.line") == near["line"], "left_anti").select("run", "mine")
-    others = members.select("run", F.col("mine").alias("other"))
-    further = open_lines.join(others, "run").where("other.first < mine.first").where(_possible("mine", "other"))
-    near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), sets))
+    facts = ("size", *PARITIES)
+    sets = held(lines.groupBy("line").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in (*facts, "words", "places")]))
+    prefix = (sets.select("line", "first", *facts, F.explode(F.arrays_zip("words", "places")).alias("_at"))
+              .select(F.col("_at.words").alias("word"), F.struct("first", "line", *facts, F.col("_at.places").alias("place")).alias("mine")))
+    pivots = prefix.groupBy("word").agg(F.min("mine").alias("pivot"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    members = prefix.join(pivots, "word").where("mine.line != pivot.line")
+    near = _with_earlier_match(members.where(_possible("mine", "pivot")).select("mine.line", F.col("pivot.line").alias("other")), lines)
+    open_lines = prefix.join(near, F.col("mine.line") == near["line"], "left_anti")
+    others = prefix.select("word", F.col("mine").alias("other"))
+    further = open_lines.join(others, "word").where("other.first < mine.first").where(_possible("mine", "other"))
+    near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), lines)).distinct()
     later = (lines.select(place.alias("_place"), "line").join(sets.select("line", "first"), "line")
              .join(near.withColumn("_near", F.lit(True)), "line", "left").where(F.col("_near") | (F.col("_place") != F.col("first"))))
     return later.groupBy(F.col("_place._of._row").alias("_row")).agg(F.collect_set("_place.number").alias("_later"))

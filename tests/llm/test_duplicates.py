@@ -54,12 +54,19 @@ def test_distinct_documents_with_null_and_repeated_keys(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(None, "only here"), (1, "a b c"), (2, "d e f"), (2, "g h i"), (None, "j k")])
 
 
+def test_lines_with_one_changed_word_match(spark):
+    first = "one two three four five six seven eight nine"
+    docs = texts.frame(spark, [(1, first), (2, first.replace("five", "other")), (3, "one two three four")])
+    kept = {r.doc_id: r.kept_text for r in without_repeated_lines(docs, width_bits=20).collect()}
+    assert kept == {1: first, 2: "", 3: "one two three four"}
+
+
 def test_lines_equal_a_scan_in_order(spark):
     rows, seen, expected = texts.copies(seed=4), [], {}
     for k, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            found = shingles(texts.words(line), 5)
+            found = set(texts.words(line))
             if not any(alike(found, s) for s in seen):
                 kept.append(line)
             seen.append(found)

@@ -169,12 +169,13 @@ def stream_parse_topic_records(spark: SparkSession, folder: str) -> DataFrame:
 def topic_consume_land(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the feed topics into tagged text files per type; returns each record's line (null when faulty).
 
-    Files, faulty records and consumed offsets go under ``out``, by default a
+    The result is the table that the stream wrote beside the text files.
+    Files, tables and consumed offsets go under ``out``, by default a
     new folder under the checkpoint folder.  Run again with the same ``out``,
     it lands only what was added since.
     """
     out = out or new_work_dir(spark, "landing")
     records = tables.stream_table(spark, folder, tables.TOPIC_FEED)
-    for q in topics.start_landing(records, f"{out}/landing", f"{out}/faulty", f"{out}/checkpoints", NOW):
+    for q in topics.start_landing(records, f"{out}/landing", f"{out}/faulty", f"{out}/checkpoints", NOW, f"{out}/consumed"):
         q.awaitTermination()
-    return consume_records(tables.topic_feed(spark, folder))
+    return _read_sink(spark, f"{out}/consumed", consume_records(tables.topic_feed(spark, folder)).schema)

@@ -65,9 +65,12 @@ def start_topic_ingest(records: DataFrame, readings_path: str, rejects_path: str
 
 
 def start_landing(records: DataFrame, landing_path: str, faulty_path: str, checkpoint_root: str,
-                  trigger=DEFAULT_TRIGGER) -> list[StreamingQuery]:
+                  trigger=DEFAULT_TRIGGER, consumed_path: str | None = None) -> list[StreamingQuery]:
     """Land tagged lines as text files per sensor type; faulty records go to their own table.
 
+    With ``consumed_path``, every consumed record is also written there with
+    its offset and line (null when faulty).
+
     With a 30-second trigger each micro-batch rolls new files, like the
     landing consumers that roll a file every 30 seconds.
     """
@@ -78,7 +81,10 @@ def start_landing(records: DataFrame, landing_path: str, faulty_path: str, check
     text = (lines.writeStream.format("text").partitionBy("sensor_type")
             .option("checkpointLocation", f"{checkpoint_root}/landing").option("path", landing_path))
     faulty = tagged.where(F.col("line").isNull()).select("topic", "partition", "offset")
-    return [
+    queries = [
         with_trigger(text, trigger).start(),
         start_file_sink(faulty, faulty_path, f"{checkpoint_root}/faulty", trigger, partition_by=()),
     ]
+    if consumed_path:
+        queries.append(start_file_sink(tagged, consumed_path, f"{checkpoint_root}/consumed", trigger, partition_by=()))
+    return queries

@@ -160,3 +160,12 @@ def test_topic_landing_per_type_through_a_restart(spark, tmp_path):
                       ("0", "0 2020-03-01 00:00:02.000 2-0 18.5 2.70"),
                       ("1", "1 2020-03-01 00:00:01.000 1-1 40.0 2.70")]
     assert [(r.topic, r.offset) for r in spark.read.parquet(faulty).collect()] == [("1", 1)]
+
+
+def test_landing_returns_what_the_stream_wrote(spark, small_dir, tmp_path):
+    from moteflow.plans.streams import topic_consume_land
+
+    out = tmp_path / "out"
+    found = topic_consume_land(spark, small_dir, str(out))
+    assert found.count() > 0 and all(f"{out}/consumed/" in f for f in found.inputFiles())
+    assert topic_consume_land(spark, small_dir, str(out)).count() == found.count()

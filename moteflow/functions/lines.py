@@ -94,8 +94,9 @@ def _parse_reading(df: DataFrame, first: int, lead: list[tuple[Column, str]],
     )
     checks = lead + [
         (_c("read_time").isNull(), "time"),
-        (_c("sensor_id").isNull() | _c("type_no").isNull(), "key"),
-        (~_c("type_no").between(0, 3), "type"),
+        (_c("sensor_id").isNull(), "key"),
+        # A key can name a type of any length; one too large for an integer is none of the four either.
+        (_c("type_no").isNull() | ~_c("type_no").between(0, 3), "type"),
         (_c("measurement").isNull(), "measurement"),
         (_c("voltage").isNull(), "voltage"),
     ] + tail

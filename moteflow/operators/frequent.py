@@ -194,8 +194,26 @@ def latest_window(values: DataFrame, last_time: Column, size=DEFAULT_SIZE, slide
                     F.col("window_last_ts").alias("last_ts")))
 
 
-def _tenths(measurement: Column) -> Column:
-    return F.round(measurement * 10.0).cast("bigint")
+def whole_degrees(measurement: Column) -> Column:
+    """The greatest whole number not above a measurement, as a double."""
+    return F.when(F.abs(measurement) < float(1 << 53), F.floor(measurement).cast("double")).otherwise(measurement)
+
+
+def frequent_ranges(readings: DataFrame, size="24 hours", slide="6 hours", k: float = 2) -> DataFrame:
+    """One-degree ranges with ``n * n_distinct > k * total`` in each window, ranked by their readings.
+
+    ``rank`` counts all of a window's ranges, the most frequent first and the
+    lower one first among equals.  A window holds at most as many rows as the
+    measurements span degrees, so ranking it in one task is cheap.
+    """
+    ranges = readings.withColumn("measurement", whole_degrees(F.col("measurement")))
+    counted = with_window_totals(window_value_counts(ranges, size, slide))
+    order = Window.partitionBy("window_us").orderBy(F.desc("n"), "measurement")
+    return (counted.withColumn("rank", F.row_number().over(order))
+            .where(F.col("n") * F.col("n_distinct") > F.lit(k) * F.col("total"))
+            .select("window_start", "window_end", "rank", F.col("measurement").alias("bucket"), "n", "total", "n_distinct",
+                    (F.col("n") / F.col("total")).alias("frequency"), F.col("window_last_ts").alias("last_ts"))
+            .orderBy("window_start", "rank"))
 
 
 def _window_sketches(values: DataFrame, size, slide, lg_k: int) -> DataFrame:
@@ -209,7 +227,7 @@ def _window_sketches(values: DataFrame, size, slide, lg_k: int) -> DataFrame:
     """
     size_us, slide_us, m = _steps(size, slide)
     panes = (values.select(align_micros(F.col("read_time"), slide_us).alias("pane_us"),
-                           _tenths(F.col("measurement")).alias("v"), "read_time")
+                           F.xxhash64(F.col("measurement") + 0.0).alias("v"), "read_time")
              .groupBy("pane_us")
              .agg(F.count(F.lit(1)).alias("n"), F.max("read_time").alias("last"),
                   F.hll_sketch_agg("v", lg_k).alias("sk")))

@@ -157,22 +157,20 @@ def assign_by_hash(space_ids: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def unplaced_ids(placed_or_lines: DataFrame, id_count: int) -> DataFrame:
-    """Sensor ids 1..``id_count`` that no valid location line places yet.
+def dispatch_audit(locations: DataFrame, id_count: int) -> DataFrame:
+    """Sensor ids that are not placed exactly once, against the expected ids 1..``id_count``.
 
-    An anti-join of the id range against the placements; the range is
-    generated on the executors.
+    ``problem`` is ``range`` (placed but not expected), ``unplaced`` (expected,
+    in no valid location line) or ``repeated`` (expected, in several);
+    ``n_lines`` counts the valid lines that name the id.  Lines are counted
+    before they meet the expected ids, which are generated on the executors.
     """
-    ids = placed_or_lines.sparkSession.range(1, id_count + 1).withColumnRenamed("id", "sensor_id")
-    return ids.join(placed_or_lines.select("sensor_id").distinct(), "sensor_id", "left_anti")
-
-
-def id_faults(locations: DataFrame, id_count: int) -> DataFrame:
-    """Sensor ids listed more than once or outside 1..``id_count``, with the fault."""
-    counts = valid_locations(locations).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    fault = (F.when((F.col("sensor_id") < 1) | (F.col("sensor_id") > id_count), "range")
-             .when(F.col("n_lines") > 1, "repeated"))
-    return counts.select("sensor_id", "n_lines", fault.alias("fault")).where(F.col("fault").isNotNull())
+    expected = locations.sparkSession.range(1, id_count + 1).select(F.col("id").alias("sensor_id"), F.lit(True).alias("expected"))
+    counts = valid_locations(locations).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.coalesce("_n", F.lit(0))
+    problem = F.when(F.col("expected").isNull(), "range").when(n == 0, "unplaced").when(n > 1, "repeated")
+    return (counts.join(expected, "sensor_id", "full").select("sensor_id", n.alias("n_lines"), problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))
 
 
 def attach_places(readings: DataFrame, placed: DataFrame, space_dim: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moteflow.functions.numbers import is_finite
-from moteflow.functions.timeparts import MICROS_PER_DAY
+from moteflow.functions.timeparts import MICROS_PER_DAY, MICROS_PER_SECOND, seconds
 
 STORED_KEY_PATTERN = r"^\d+-[0-3]\z"
 
@@ -68,6 +68,34 @@ def _ranked(rows: DataFrame, n: int) -> DataFrame:
     )
 
 
+def outages(valid: DataFrame, now: Column, gap="24 hours") -> DataFrame:
+    """Silences of each sensor that are longer than ``gap``: ``sensor_id, silent_from, silent_to``.
+
+    ``silent_to`` is null if no later reading follows; such a silence counts
+    once ``now`` is further away than ``gap``.  Time is cut into blocks as long
+    as ``gap``.  No silence fits between two readings of one block, so each
+    block is reduced to its first and last reading where the rows lie, and only
+    these summaries are put in order: a busy sensor costs no more than a quiet one.
+    """
+    gap_us = seconds(gap) * MICROS_PER_SECOND
+    at = F.unix_micros("read_time")
+    runs = valid.groupBy("sensor_id", (at - F.pmod(at, F.lit(gap_us))).alias("block")).agg(
+        F.min("read_time").alias("first"), F.max("read_time").alias("silent_from"))
+    following = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("block"))
+    until = F.coalesce(F.unix_micros("silent_to"), F.unix_micros(now))
+    return (runs.withColumn("silent_to", following).where(until > F.unix_micros("silent_from") + F.lit(gap_us))
+            .select("sensor_id", "silent_from", "silent_to"))
+
+
+STORED_COLUMNS = ("sensor_type", "read_time", "sensor_key", "measurement", "voltage")
+
+
+def without_copies(stored: DataFrame) -> DataFrame:
+    """One document of each set that differs only in ``doc_id``: the one with the smallest, and ``n_copies``."""
+    kept = F.min(F.struct("doc_id", *[F.col(c).alias(c) for c in STORED_COLUMNS])).alias("kept")
+    return stored.groupBy(*STORED_COLUMNS).agg(kept, F.count(F.lit(1)).alias("n_copies")).select("kept.*", "n_copies")
+
+
 def earliest(stored: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` stored rows by read time, then document id.
 

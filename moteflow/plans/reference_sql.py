@@ -451,3 +451,39 @@ WHERE v.sensor_type = 0 AND s.municipality IS NOT NULL AND s.privacy IS NOT NULL
 GROUP BY ALL"""
 
 STREAM_PARSE_TOPIC_RECORDS = PARSE_TOPIC_RECORDS
+
+# ---- upkeep of sensors, readings and the whole route ------------------------------------
+
+FREQUENT_VALUES_DAILY = f"""WITH {VALID_STORED},
+panes AS (SELECT epoch_us(read_time) // 21600000000 * 21600000000 AS p, floor(measurement) + 0.0 AS v, count(*) AS n, max(read_time) AS last
+          FROM valid WHERE sensor_type = 0 GROUP BY ALL),
+wv AS (SELECT p - i * 21600000000 AS w, v, sum(n)::BIGINT AS n, max(last) AS last FROM panes, range(0, 4) t(i) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY n DESC, v)::INTEGER AS rank, sum(n) OVER (PARTITION BY w)::BIGINT AS total,
+                  count(*) OVER (PARTITION BY w)::BIGINT AS n_distinct, max(last) OVER (PARTITION BY w) AS last_ts FROM wv)
+SELECT {_ts('w')} AS window_start, {_ts('w + 86400000000')} AS window_end, rank, v AS bucket, n, total, n_distinct,
+       n / total AS frequency, last_ts
+FROM ranked WHERE n * n_distinct > 2 * total ORDER BY window_start, rank"""
+
+SENSOR_DISPATCH_AUDIT = f"""WITH {PLACES},
+counts AS (SELECT sensor_id, count(*) AS n FROM valid_loc GROUP BY sensor_id),
+expected AS (SELECT range AS id FROM range(1, 100001))
+SELECT coalesce(sensor_id, id) AS sensor_id, coalesce(n, 0)::BIGINT AS n_lines,
+       CASE WHEN id IS NULL THEN 'range' WHEN n IS NULL THEN 'unplaced' ELSE 'repeated' END AS problem
+FROM counts FULL JOIN expected ON sensor_id = id
+WHERE id IS NULL OR n IS NULL OR n > 1"""
+
+SENSOR_OUTAGES = f"""WITH {VALID_STORED},
+steps AS (SELECT sensor_id, read_time AS silent_from, lead(read_time) OVER (PARTITION BY sensor_id ORDER BY read_time) AS silent_to
+          FROM (SELECT DISTINCT sensor_id, read_time FROM valid))
+SELECT * FROM steps
+WHERE epoch_us(coalesce(silent_to, {NOW_ALL})) > epoch_us(silent_from) + {DAY_US}"""
+
+READINGS_REPAIR = """SELECT min(doc_id) AS doc_id, sensor_type, read_time, sensor_key, measurement, voltage, count(*)::BIGINT AS n_copies
+FROM stored_readings GROUP BY sensor_type, read_time, sensor_key, measurement, voltage"""
+
+RAW_FEED_REPORT = f"""WITH {PLACES}, fed AS ({PARSE_RAW_LINES})
+SELECT r.sensor_type, s.municipality, count(*)::BIGINT AS n, min(measurement) AS min_value, max(measurement) AS max_value,
+       avg(measurement) AS mean_value
+FROM fed r JOIN placed p USING (sensor_id) JOIN spaces s USING (space_id)
+WHERE epoch_us(read_time) > (SELECT max(epoch_us(read_time)) FROM fed) - 7 * {DAY_US} AND s.municipality IS NOT NULL
+GROUP BY r.sensor_type, s.municipality"""

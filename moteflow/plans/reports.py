@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moteflow.functions.domain import TEMPERATURE
 from moteflow.functions.numbers import round_tenth
+from moteflow.functions.timeparts import utc_day
 from moteflow.operators import frequent as freq
 from moteflow.operators import places, readings, slots, stats
 from moteflow.session import new_work_dir, utc_session
@@ -192,6 +193,13 @@ def approx_distinct_values_per_window(spark: SparkSession, folder: str, size=fre
     return freq.approx_distinct_per_window(_rounded_temperature(spark, folder), size, slide)
 
 
+def frequent_values_daily(spark: SparkSession, folder: str, k: float = 2) -> DataFrame:
+    """One-degree temperature ranges that are frequent within 24 hours, most frequent first."""
+    utc_session(spark)
+    _, valid = _valid(spark, folder)
+    return freq.frequent_ranges(_temperature(valid).select("read_time", "measurement"), k=k)
+
+
 def report_frequent_latest(spark: SparkSession, folder: str) -> DataFrame:
     utc_session(spark)
     return freq.latest_snapshot(tables.freq_snapshots(spark, folder)).select(
@@ -262,6 +270,34 @@ def unregistered_spaces(spark: SparkSession, folder: str) -> DataFrame:
     return places.unregistered_spaces(tables.mote_locations(spark, folder), tables.space_registry(spark, folder))
 
 
+def sensor_dispatch_audit(spark: SparkSession, folder: str, n_sensors: int = 100_000) -> DataFrame:
+    """Sensor ids that the location files do not place exactly once, against the expected 1..``n_sensors``."""
+    return places.dispatch_audit(tables.mote_locations(spark, folder), n_sensors)
+
+
+def sensor_outages(spark: SparkSession, folder: str, gap: str = "24 hours") -> DataFrame:
+    """Silences of every sensor longer than ``gap``, with the time it came back, if it did."""
+    utc_session(spark)
+    stored, valid = _valid(spark, folder)
+    return readings.outages(valid, readings.latest_time(stored), gap)
+
+
+def readings_repair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored readings without copies, written as a table partitioned by UTC event date.
+
+    The table goes to ``out`` (by default a new folder under the checkpoint
+    folder).  Only the dates that occur are replaced there, so one that covers
+    a few dates can be repaired by itself.
+    """
+    utc_session(spark)
+    out = out or new_work_dir(spark, "repaired-readings")
+    kept = readings.without_copies(tables.stored_readings(spark, folder))
+    # Rebalancing keeps a date's files few, and splits a date that is much larger than others.
+    (kept.withColumn("day", utc_day(F.col("read_time"))).hint("rebalance", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+    return spark.read.parquet(out).select(*kept.columns)
+
+
 def assign_spaces_by_hash(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     located = places.located_spaces(tables.mote_locations(spark, folder))
     return places.assign_by_hash(located, seed)

@@ -18,6 +18,7 @@ from moteflow.operators.feed import consume_records
 from moteflow.operators.parse import READING_COLUMNS
 from moteflow.session import new_work_dir, path_exists, utc_session
 from moteflow.sources import tables
+from moteflow.sources.files import landing_stream
 from moteflow.streaming import live, topics
 from moteflow.streaming.ingest import (
     FrequentSettings,
@@ -39,10 +40,11 @@ def landed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, outputs, allow_extra_fields: bool = False,
-               frequent: FrequentSettings = FrequentSettings(), layout: IngestLayout | None = None):
+               frequent: FrequentSettings = FrequentSettings(), layout: IngestLayout | None = None,
+               keys: tuple[str, ...] = ()):
     """Run the ingest streams over ``lines`` until the available input is consumed."""
     layout = layout or IngestLayout(new_work_dir(spark, "ingest"))
-    job = start_ingest(lines, layout, outputs, NOW, allow_extra_fields, frequent)
+    job = start_ingest(lines, layout, outputs, NOW, allow_extra_fields, frequent, keys)
     job.await_all()
     return job
 
@@ -63,6 +65,21 @@ def backend_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _readings_table(spark, job)
 
 
+def landing_folder_ingest(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+    """Text files in the ``landing`` folder streamed into the readings table, each line with its file's name.
+
+    Readings, rejects and progress are kept under ``out`` (by default a new
+    folder under the checkpoint folder).  Run again with the same ``out``, it
+    takes only the files that landed since.
+    """
+    utc_session(spark)
+    layout = IngestLayout(out or new_work_dir(spark, "folder-ingest"))
+    # Landed files are small and every task writes a file for each day it meets: few tasks keep the table's files few.
+    lines = landing_stream(spark, landing).coalesce(spark.sparkContext.defaultParallelism)
+    run_ingest(spark, lines, ("readings", "rejects"), layout=layout, keys=("file_name",))
+    return read_output(spark, layout, "readings", f"file_name string, {READINGS_SCHEMA}, day date").select("file_name", *READING_COLUMNS)
+
+
 def backend_slot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature readings with their slot, streamed into the timeslot table."""
     utc_session(spark)

@@ -8,12 +8,11 @@ exactly where its last committed micro-batch ended.
   partitioned by event date; the file sink commits each micro-batch
   atomically, so a restart neither loses nor repeats rows.
 * frequent values are kept incrementally with ``foreachBatch``: every
-  micro-batch appends its pane counts under its batch id, then recomputes
-  just the windows its panes fall in, from all pane counts so far, and
-  stores them under the same batch id.  A window's current rows are those
-  of the last batch that recomputed it.  Late rows therefore count in every
-  window they belong to, however late they land.  Writes are keyed by batch
-  id and overwrite on retry, so a replayed batch is idempotent.
+  micro-batch adds its pane counts to the stored ones, then recomputes just
+  the windows its panes fall in.  Late rows therefore count in every window
+  they belong to, however late they land.  Both tables are kept in blocks of
+  time, so a micro-batch opens only the days it touches; its writes are keyed
+  by batch id and overwrite on retry, so a replayed batch is idempotent.
 """
 
 from __future__ import annotations
@@ -27,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from moteflow.functions.domain import TEMPERATURE
 from moteflow.functions.lines import keep_faulty, keep_valid, with_tagged_reading
 from moteflow.functions.numbers import round_tenth
-from moteflow.functions.timeparts import MICROS_PER_SECOND, seconds, slot_of_day, utc_day
+from moteflow.functions.timeparts import MICROS_PER_DAY, MICROS_PER_SECOND, seconds, slot_of_day, utc_day
 from moteflow.operators import frequent as freq
 from moteflow.operators.parse import READING_COLUMNS
 from moteflow.session import path_exists
+from moteflow.streaming.history import BlockTable
 
 DEFAULT_TRIGGER = "30 seconds"
 
@@ -74,18 +74,18 @@ def with_trigger(writer, trigger):
     return writer.trigger(processingTime=trigger)
 
 
-def parse_landed(lines: DataFrame, allow_extra_fields: bool = False) -> DataFrame:
-    """Parse a stream (or table) of landed lines; keeps ``line`` and adds struct ``p``."""
-    return with_tagged_reading(lines.select("line"), "line", allow_extra_fields)
+def parse_landed(lines: DataFrame, allow_extra_fields: bool = False, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Parse a stream (or table) of landed lines; keeps ``keys`` and ``line`` and adds struct ``p``."""
+    return with_tagged_reading(lines.select(*keys, "line"), "line", allow_extra_fields)
 
 
-def readings_of(parsed: DataFrame) -> DataFrame:
+def readings_of(parsed: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Valid parsed lines as readings with their event ``day``."""
-    return keep_valid(parsed).select(*READING_COLUMNS).withColumn("day", utc_day(F.col("read_time")))
+    return keep_valid(parsed, *keys).select(*keys, *READING_COLUMNS).withColumn("day", utc_day(F.col("read_time")))
 
 
-def rejects_of(parsed: DataFrame) -> DataFrame:
-    return keep_faulty(parsed, "line")
+def rejects_of(parsed: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    return keep_faulty(parsed, *keys, "line")
 
 
 def timeslots_of(readings: DataFrame) -> DataFrame:
@@ -122,68 +122,63 @@ class FrequentUpdater:
     Time is cut into buckets one window long.  A window starting in bucket
     ``b`` holds only panes of buckets ``b`` and ``b + 1``, and a pane of
     bucket ``b`` lies only in windows starting in ``b - 1`` or ``b``.  Each
-    micro-batch therefore appends its pane counts (sorted by bucket), then
-    recomputes every window starting in the buckets its panes touch
-    from the pane counts of just those buckets and the next, and stores the
-    result under its batch id.  The current table takes each bucket's rows
-    from the latest batch that recomputed it.
+    micro-batch therefore adds its pane counts to those stored, then
+    recomputes every window starting in the buckets its panes touch from the
+    panes of just those buckets and the next.
+
+    Panes and results are stored in blocks of a day (or a window, if longer),
+    of which a micro-batch opens and replaces only those it touches.  A block's
+    size is bounded by its panes and distinct values, not by the readings.
     """
 
     def __init__(self, state_dir: str, settings: FrequentSettings):
-        self.state_dir = state_dir
         self.settings = settings
         self.size_us = seconds(settings.size) * MICROS_PER_SECOND
+        self.block_buckets = max(1, MICROS_PER_DAY // self.size_us)
+        self.panes = BlockTable(f"{state_dir}/panes")
+        self.results = BlockTable(f"{state_dir}/results")
 
-    @property
-    def panes_path(self) -> str:
-        return f"{self.state_dir}/panes"
-
-    @property
-    def results_path(self) -> str:
-        return f"{self.state_dir}/results"
-
-    @property
-    def buckets_path(self) -> str:
-        return f"{self.state_dir}/buckets"
+    def _with_block(self, df: DataFrame, micros: Column) -> DataFrame:
+        bucket = F.floor(micros / F.lit(self.size_us)).cast("long")
+        return df.withColumn("bucket", bucket).withColumn("block", self._block(F.col("bucket")))
 
-    def _bucket(self, micros: Column) -> Column:
-        return F.floor(micros / F.lit(self.size_us)).cast("long")
+    def _block(self, bucket: Column) -> Column:
+        return F.floor(bucket / F.lit(self.block_buckets)).cast("long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        s = self.settings
+        spark, s = batch.sparkSession, self.settings
         values = batch.where(F.col("sensor_type") == TEMPERATURE).select(
             "read_time", round_tenth(F.col("measurement")).alias("measurement"))
-        mine_path = f"{self.panes_path}/batch_id={batch_id}"
-        # Each file sorted by bucket, so the bucket filter below skips row groups by their statistics.
-        (freq.pane_counts(values, s.slide).withColumn("bucket", self._bucket(F.col("pane_us")))
-         .sortWithinPartitions("bucket")
-         .write.mode("overwrite").parquet(mine_path))
-        # The touched buckets: one small row per window-length of event time.
-        own = [r[0] for r in spark.read.parquet(mine_path).select("bucket").distinct().collect()]
-        touched = sorted({b for x in own for b in (x - 1, x)})
-        needed = sorted({b for x in touched for b in (x, x + 1)})
-        history = (spark.read.parquet(self.panes_path).where(F.col("bucket").isin(needed))
-                   .groupBy("pane_us", "measurement")
-                   .agg(F.sum("n").alias("n"), F.max("last_ts").alias("last_ts")))
-        rows = (freq.frequent_from_panes(history, s.size, s.slide, s.k, s.per_batch)
-                .withColumn("bucket", self._bucket(F.unix_micros("window_start")))
-                .where(F.col("bucket").isin(touched)))
-        rows.write.mode("overwrite").parquet(f"{self.results_path}/batch_id={batch_id}")
-        (spark.createDataFrame([(b,) for b in touched], "bucket long")
-         .write.mode("overwrite").parquet(f"{self.buckets_path}/batch_id={batch_id}"))
+        own = self._with_block(freq.pane_counts(values, s.slide), F.col("pane_us")).persist()
+        try:
+            buckets = own.select("bucket").distinct()
+            near = buckets.select(F.explode(F.array(*[F.col("bucket") + i for i in (-1, 0, 1)])).alias("bucket")).distinct()
+            touched = buckets.select(F.explode(F.array(F.col("bucket") - 1, "bucket")).alias("bucket")).distinct()
+            # A few numbers: the blocks, each a day or more, that hold the micro-batch's own panes, windows and their panes.
+            own_blocks, window_blocks, pane_blocks = (
+                sorted(row[0] for row in df.select(self._block(F.col("bucket"))).distinct().collect()) for df in (buckets, touched, near))
+            if not own_blocks:
+                return
+            stored = self.panes.read(spark, own_blocks, batch_id)
+            both = own.drop("block") if stored is None else own.drop("block").unionByName(stored)
+            merged = both.groupBy("pane_us", "measurement", "bucket").agg(F.sum("n").alias("n"), F.max("last_ts").alias("last_ts"))
+            self.panes.replace(merged.withColumn("block", self._block(F.col("bucket"))), own_blocks, batch_id, "bucket")
+            history = self.panes.read(spark, pane_blocks, batch_id + 1).join(near, "bucket", "left_semi").drop("bucket")
+            rows = self._with_block(freq.frequent_from_panes(history, s.size, s.slide, s.k, s.per_batch), F.unix_micros("window_start"))
+            rows = rows.join(touched, "bucket", "left_semi")
+            before = self.results.read(spark, window_blocks, batch_id)
+            if before is not None:
+                rest = before.join(touched, "bucket", "left_anti")
+                rows = rows.unionByName(rest.withColumn("block", self._block(F.col("bucket"))))
+            self.results.replace(rows, window_blocks, batch_id, "bucket")
+        finally:
+            own.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The frequent-values table now: each bucket's rows from its latest recomputation."""
+        """The frequent-values table now."""
         columns = (["pane_start"] if self.settings.per_batch else []) + list(freq.FREQUENT_COLUMNS)
-        if not path_exists(spark, self.buckets_path):
-            return _empty(spark, self.settings.per_batch)
-        latest = (spark.read.parquet(self.buckets_path).groupBy("bucket")
-                  .agg(F.max("batch_id").alias("batch_id")))
-        if not path_exists(spark, self.results_path):
-            return _empty(spark, self.settings.per_batch)
-        results = spark.read.parquet(self.results_path)
-        return results.join(latest, ["bucket", "batch_id"], "left_semi").select(*columns)
+        rows = self.results.read(spark)
+        return _empty(spark, self.settings.per_batch) if rows is None else rows.select(*columns)
 
 
 def _empty(spark: SparkSession, per_batch: bool) -> DataFrame:
@@ -228,16 +223,19 @@ class IngestJob:
 
 def start_ingest(lines: DataFrame, layout: IngestLayout, outputs=("readings", "rejects", "timeslots", "frequent"),
                  trigger=DEFAULT_TRIGGER, allow_extra_fields: bool = False,
-                 frequent: FrequentSettings = FrequentSettings()) -> IngestJob:
-    """Start the ingest streams over a stream of landed lines (a ``line`` column)."""
-    parsed = parse_landed(lines, allow_extra_fields)
-    readings = readings_of(parsed)
+                 frequent: FrequentSettings = FrequentSettings(), keys: tuple[str, ...] = ()) -> IngestJob:
+    """Start the ingest streams over a stream of landed lines (a ``line`` column).
+
+    Readings and rejects keep the columns named in ``keys``, such as the file a line came from.
+    """
+    parsed = parse_landed(lines, allow_extra_fields, keys)
+    readings = readings_of(parsed, keys)
     queries = []
     updater = None
     if "readings" in outputs:
         queries.append(start_file_sink(readings, layout.table("readings"), layout.checkpoint("readings"), trigger))
     if "rejects" in outputs:
-        queries.append(start_file_sink(rejects_of(parsed), layout.table("rejects"), layout.checkpoint("rejects"),
+        queries.append(start_file_sink(rejects_of(parsed, keys), layout.table("rejects"), layout.checkpoint("rejects"),
                                        trigger, partition_by=()))
     if "timeslots" in outputs:
         queries.append(start_file_sink(timeslots_of(readings), layout.table("timeslots"),

@@ -21,9 +21,9 @@ def test_location_files_round_trip(spark, tmp_path):
     placed = {r.sensor_id: r.space_id for r in places.placements(lines).collect()}
     assert placed == {1: 1, 2: 1, 3: 2}
     assert [r.reason for r in places.faulty_locations(lines).collect()] == ["fields"]
-    assert sorted(r.sensor_id for r in places.unplaced_ids(places.placements(lines), 5).collect()) == [4, 5]
-    faults = {r.sensor_id: r.fault for r in places.id_faults(lines, 2).collect()}
-    assert faults == {1: "repeated", 3: "range"}
+    problems = {r.sensor_id: (r.n_lines, r.problem) for r in places.dispatch_audit(lines, 5).collect()}
+    assert problems == {1: (2, "repeated"), 4: (0, "unplaced"), 5: (0, "unplaced")}
+    assert {r.sensor_id: r.problem for r in places.dispatch_audit(lines, 2).collect()} == {1: "repeated", 3: "range"}
 
 
 def test_dimension_load_writes_every_output(spark, tmp_path):

@@ -51,6 +51,10 @@ JOBS = [
     (reports.frequent_values, sql.FREQUENT_VALUES),
     (reports.frequent_values_per_batch, sql.FREQUENT_VALUES_PER_BATCH),
     (reports.latest_frequent_window, sql.LATEST_FREQUENT_WINDOW),
+    (reports.frequent_values_daily, sql.FREQUENT_VALUES_DAILY),
+    (reports.sensor_dispatch_audit, sql.SENSOR_DISPATCH_AUDIT),
+    (reports.sensor_outages, sql.SENSOR_OUTAGES),
+    (reports.readings_repair, sql.READINGS_REPAIR),
     (streams.backend_ingest_stream, sql.BACKEND_INGEST_STREAM),
     (streams.backend_slot_stream, sql.BACKEND_SLOT_STREAM),
     (streams.backend_frequent_stream, sql.BACKEND_FREQUENT_STREAM),

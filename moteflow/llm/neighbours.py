@@ -119,41 +119,45 @@ def usable(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
 
 
 def _listed(vectors: DataFrame, lists_of, shared) -> DataFrame:
-    """A row of ``id`` and ``vector`` for each list that ``lists_of`` names."""
+    """A row of ``id`` and ``vector`` for each list that ``lists_of`` names, and the list's ``turn`` in its order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 found = lists_of(shared.value, _rows(part.column(1)))
                 rows = part.take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(found), pa.int32())], ["id", "vector", "list"])
+                turns = np.concatenate([np.arange(len(f)) for f in found])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(found), pa.int32()), pa.array(turns, pa.int32())],
+                                                 ["id", "vector", "list", "turn"])
 
-    return vectors.mapInArrow(run, "id bigint, vector array<double>, list int")
+    return vectors.mapInArrow(run, "id bigint, vector array<double>, list int, turn int")
 
 
-def _blocks(listed: DataFrame, name: str) -> DataFrame:
+def _blocks(listed: DataFrame, name: str, *further: str) -> DataFrame:
     """Each list as rows of about ``BLOCK`` vectors."""
     sizes = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_parts"))
     # At most MOST_LISTS rows.
     return (listed.join(F.broadcast(sizes), "list").groupBy("list", F.pmod(F.xxhash64("id"), "_parts").alias("_part"))
-            .agg(F.collect_list(F.struct("id", "vector")).alias(name)).drop("_part"))
+            .agg(F.collect_list(F.struct("id", "vector", *further)).alias(name)).drop("_part"))
 
 
 def _scan(count: int):
-    """Best ``count`` candidates of each block for each query beside it."""
+    """Best ``count`` candidates of each block for each query beside it, of those that reach the query's ``bound``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 asked, stored = (batch.column(c).slice(i, 1).flatten() for c in (0, 1))
                 query_ids, ids = (c.field("id").to_numpy() for c in (asked, stored))
                 queries, vectors = (_rows(c.field("vector")) for c in (asked, stored))
+                bounds = asked.field("bound").to_numpy()
                 out: list[list[np.ndarray]] = [[], [], []]
-                for query_id, query, rough in zip(query_ids, queries, queries @ vectors.T):
+                for query_id, query, rough, bound in zip(query_ids, queries, queries @ vectors.T, bounds):
                     rough[ids == query_id] = -np.inf
                     least = np.partition(rough, -count)[-count] if len(rough) > count else -np.inf
                     # Equal vectors get equal scores only if each is summed in the same order.
                     found = np.flatnonzero((rough >= least - 1e-9 * (1 + abs(least) if least > -np.inf else 1)) & (rough > -np.inf))
                     scores = (vectors[found] * query).sum(axis=1)
+                    found, scores = found[scores >= bound], scores[scores >= bound]
                     best = np.lexsort((ids[found], -scores))[:count]
                     for column, values in zip(out, (np.full(len(best), query_id), ids[found][best], scores[best])):
                         column.append(values)
@@ -184,11 +188,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     # A vector is in at most REPLICAS lists.
     centroids.link({row["list"]: row["count"] for row in listed.groupBy("list").count().collect()}, REPLICAS * (count + 1))
     postings = _blocks(listed, "stored")
-    probes = _blocks(held(_listed(asked, Centroids.probes, share(centroids))), "asked")
-    found = (probes.join(postings, "list").select("asked", "stored")
-             .mapInArrow(_scan(count), "query_id bigint, vec_id bigint, score double").distinct())
+    probes = held(_listed(asked, Centroids.probes, share(centroids)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+    def best(asking: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        found = (_blocks(asking, "asked", "bound").join(postings, "list").select("asked", "stored")
+                 .mapInArrow(_scan(count), "query_id bigint, vec_id bigint, score double"))
+        found = (found if before is None else found.union(before)).distinct()
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+    # The nearest list gives each query a score to reach; further lists pass on only what does.
+    first = held(best(probes.where("turn = 0").withColumn("bound", F.lit(float("-inf")))))
+    bounds = first.where(F.col("rank") == count).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+    rest = probes.where("turn > 0").join(bounds, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+    return best(rest, first.drop("rank")).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

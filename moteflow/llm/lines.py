@@ -20,13 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from moteflow.llm.batches import add_from_text, held, read_table, rows_from_text, small_side
-from moteflow.llm.sketch import WIDTH_BITS, Frequent, count_keys
+from moteflow.llm.batches import add_from_text, read_table, rows_from_text
+from moteflow.llm.sketch import Frequent, count_keys
 from moteflow.llm.words import line_ranges, mix, shared, split_words, word_hashes
+from moteflow.session import new_work_dir
 
 PERCENT = 80
 # Counts that separate rare from common words.
-LEVELS = (2, 16, 128, 1024)
+LEVELS = (2, 4, 8, 16, 64, 256, 1024, 8192)
+SKETCH_BITS = 26
+# Lines whose sets are needed are marked by so many bits of their identity; a few others are read as well.
+MARK_BITS = 27
 PARITIES = ("low", "high")
 
 
@@ -42,12 +46,8 @@ def _parities(words: np.ndarray, start: np.ndarray) -> list[pa.Array]:
             for half in (0, 1)]
 
 
-def _matchable(texts: pa.Array, frequent: Frequent) -> tuple:
-    """Lines whose prefix has a word that may occur elsewhere; equal lines always do.
-
-    Gives the text, number, identity, size, parities and set of each, and the
-    words of its prefix that may occur elsewhere with their places.
-    """
+def _line_sets(texts: pa.Array) -> tuple:
+    """Text, number and identity of each line with words, and its set: sorted words, start and size."""
     found = split_words(texts)
     begin, _, text_of = line_ranges(found.data, found.edges)
     number = np.arange(len(begin)) - np.searchsorted(text_of, text_of)
@@ -58,23 +58,50 @@ def _matchable(texts: pa.Array, frequent: Frequent) -> tuple:
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line_of[1:] != line_of[:-1])
     words, line_of = words[new], line_of[new]
+    lines, start, size = np.unique(line_of, return_index=True, return_counts=True)
+    identity = np.add.reduceat(mix(words, 9), start) if len(start) else words
+    return text_of[lines], number[lines], identity, words, start, size
 
+
+def _matchable(texts: pa.Array, frequent: Frequent) -> tuple:
+    """Lines whose prefix has a word that may occur elsewhere; equal lines always do.
+
+    Gives the text, number, identity, size and parities of each, and the words
+    of its prefix that may occur elsewhere with their places.
+    """
+    text_of, number, identity, words, start, size = _line_sets(texts)
     level = frequent.level(words)
-    lines, start, size = np.unique(line_of, return_index=True, return_counts=True)
-    order = np.lexsort((level, line_of))
+    order = np.lexsort((level, np.repeat(np.arange(len(size)), size)))
     place = np.arange(len(words)) - np.repeat(start, size)
     key = (level[order] > 0) & (place < np.repeat(size - -(-size * PERCENT // 100) + 1, size))
-    keys = np.bincount(np.repeat(np.arange(len(lines)), size)[key], minlength=len(lines))
-
+    keys = np.bincount(np.repeat(np.arange(len(size)), size)[key], minlength=len(size))
     kept = keys > 0
-    words_kept = words[np.repeat(kept, size)]
-    lines, size = lines[kept], size[kept]
-    edges = np.concatenate([[0], np.cumsum(size)])
-    sets = pa.Array.from_buffers(pa.binary(), len(lines), [None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(words_kept)])
+    parities = _parities(words, start) if len(start) else [pa.array([], pa.int64())] * 2
     key_edges = np.concatenate([[0], np.cumsum(keys[kept])]).astype(np.int32)
-    return (text_of[lines], pa.array(number[lines]), pa.array(np.add.reduceat(mix(words_kept, 9), edges[:-1]).view(np.int64)),
-            pa.array(size), *_parities(words_kept, edges[:-1]), sets,
-            *[pa.ListArray.from_arrays(key_edges, pa.array(v)) for v in (words[order][key].view(np.int64), place[key])])
+    return (text_of[kept], pa.array(number[kept].astype(np.int32)), pa.array(identity[kept].view(np.int64)),
+            pa.array(size[kept].astype(np.int32)), *[p.filter(pa.array(kept)) for p in parities],
+            pa.ListArray.from_arrays(key_edges, pa.array(words[order][key].view(np.int64))),
+            pa.ListArray.from_arrays(key_edges, pa.array(place[key].astype(np.int32))))
+
+
+def _marks(lines: DataFrame) -> np.ndarray:
+    """A bitmap of ``2**MARK_BITS`` bits with the leading bits of each ``line``; its size is fixed."""
+    slot = F.shiftrightunsigned("line", 64 - MARK_BITS)
+    parts = lines.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
+    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    for row in parts.toLocalIterator():
+        marks[row["part"] << 12:row["part"] + 1 << 12] = np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
+def _marked_sets(texts: pa.Array, marks: np.ndarray) -> tuple:
+    """Identity and set of each distinct marked line."""
+    text_of, _, identity, words, start, size = _line_sets(texts)
+    first = np.unique(identity, return_index=True)[1]
+    slot = (identity[first] >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    first = first[(marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).view(bool)]
+    return (text_of[first], pa.array(identity[first].view(np.int64)),
+            pa.array([words[a:a + n].tobytes() for a, n in zip(start[first].tolist(), size[first].tolist())], pa.binary()))
 
 
 @F.arrow_udf(BooleanType())
@@ -97,41 +124,55 @@ def _possible(a: str, b: str) -> Column:
             & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes))
 
 
-def _with_earlier_match(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct ``line`` of pairs (``line``, ``other``) that are alike."""
-    pairs = held(pairs.distinct())
-    needed = held(pairs.select("line").union(pairs.select("other")).distinct())
-    sets = held(lines.select("line", "set").join(small_side(needed), "line", "left_semi").groupBy("line").agg(F.first("set").alias("set")))
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once, compressed, to the shared work folder."""
+    path = new_work_dir(df.sparkSession, "lines")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _with_earlier_match(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The distinct ``line`` of pairs (``line``, ``other``) that are alike, by their full sets, read again from the texts."""
+    pairs = _stored(pairs.distinct())
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(pairs.select("line").union(pairs.select("other"))))
+    sets = _stored(rows_from_text(docs, "_row", text, "line bigint, set binary", lambda texts: _marked_sets(texts, marks.value))
+                   .groupBy("line").agg(F.first("set").alias("set")))
     for side in ("line", "other"):
         pairs = pairs.join(sets.select(F.col("line").alias(side), F.col("set").alias(f"_{side}")), side)
-    return held(pairs.where(_alike("_line", "_other")).select("line").distinct())
+    return _stored(pairs.where(_alike("_line", "_other")).select("line").distinct())
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", width_bits: int = WIDTH_BITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", width_bits: int = SKETCH_BITS) -> DataFrame:
     """``_row`` and the numbers (from 0) of the lines to remove, for rows that have some.
 
     Lines are ordered by ``key``, then by their number.  Every line is
     compared with the earliest line that shares a prefix word; those without a
-    match there are compared with all others that do.
+    match there are compared with all others that do.  Tables hold the few
+    prefix words of each distinct line; whole sets are made only of lines in
+    pairs that sizes, places and parities allow.
     """
     frequent = count_keys(docs, text, _words, LEVELS, depth=1, width_bits=width_bits)
     known = docs.sparkSession.sparkContext.broadcast(frequent)
-    schema = "number bigint, line bigint, size bigint, low bigint, high bigint, set binary, words array<bigint>, places array<bigint>"
-    lines = held(rows_from_text(docs.select(F.struct(F.col(key).alias("key"), "_row").alias("_of"), text), "_of", text, schema,
-                                lambda texts: _matchable(texts, known.value)))
-    place = F.struct("_of", "number")
+    schema = "number int, line bigint, size int, low bigint, high bigint, words array<bigint>, places array<int>"
+    lines = _stored(rows_from_text(docs.select(F.struct(F.col(key).alias("key"), "_row").alias("_of"), text), "_of", text, schema,
+                                   lambda texts: _matchable(texts, known.value)))
     facts = ("size", *PARITIES)
-    sets = held(lines.groupBy("line").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in (*facts, "words", "places")]))
-    prefix = (sets.select("line", "first", *facts, F.explode(F.arrays_zip("words", "places")).alias("_at"))
-              .select(F.col("_at.words").alias("word"), F.struct("first", "line", *facts, F.col("_at.places").alias("place")).alias("mine")))
-    pivots = prefix.groupBy("word").agg(F.min("mine").alias("pivot"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    members = prefix.join(pivots, "word").where("mine.line != pivot.line")
-    near = _with_earlier_match(members.where(_possible("mine", "pivot")).select("mine.line", F.col("pivot.line").alias("other")), lines)
-    open_lines = prefix.join(near, F.col("mine.line") == near["line"], "left_anti")
-    others = prefix.select("word", F.col("mine").alias("other"))
-    further = open_lines.join(others, "word").where("other.first < mine.first").where(_possible("mine", "other"))
-    near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), lines)).distinct()
-    later = (lines.select(place.alias("_place"), "line").join(sets.select("line", "first"), "line")
+    # Lines are put in order by their first key and number there, equal ones by their identity.
+    distinct = lines.groupBy("line").agg(F.min(F.struct("_of.key", "number")).alias("first"), *[F.first(c).alias(c) for c in (*facts, "words", "places")])
+    prefix = _stored(distinct.select("first.key", "first.number", "line", *facts, F.inline(
+        F.arrays_zip(F.col("words").alias("word"), F.col("places").alias("place")))))
+    mine = prefix.select("word", F.struct("key", "number", "line", *facts, "place").alias("mine"))
+    pivots = mine.groupBy("word").agg(F.min("mine").alias("pivot"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    members = mine.join(pivots, "word").where("mine.line != pivot.line")
+    near = _with_earlier_match(members.where(_possible("mine", "pivot")).select("mine.line", F.col("pivot.line").alias("other")), docs, text)
+    open_lines = mine.join(near, F.col("mine.line") == near["line"], "left_anti")
+    others = mine.withColumnRenamed("mine", "other")
+    earlier = "struct(other.key, other.number, other.line) < struct(mine.key, mine.number, mine.line)"
+    further = open_lines.join(others, "word").where(earlier).where(_possible("mine", "other"))
+    near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), docs, text)).distinct()
+    place = F.struct("_of", "number")
+    firsts = lines.groupBy("line").agg(F.min(place).alias("first"))
+    later = (lines.select(place.alias("_place"), "line").join(firsts, "line")
              .join(near.withColumn("_near", F.lit(True)), "line", "left").where(F.col("_near") | (F.col("_place") != F.col("first"))))
     return later.groupBy(F.col("_place._of._row").alias("_row")).agg(F.collect_set("_place.number").alias("_later"))
 
@@ -139,7 +180,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Add ``n_lines``, ``n_removed`` and ``kept_text``, each text without lines that match an earlier one.
 
-    Lines without words stay.  Null and empty texts keep the empty text.
+    Columns of these names are replaced.  Lines without words stay.  Null and empty texts keep the empty text.
     Rows that are equal in all columns are one document and keep the same lines.
     """
     keyed = docs.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from moteflow.llm.batches import held, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 # Blocks of each source; the plan has at most so many rows for a source.
 BLOCKS = 512
@@ -95,9 +94,10 @@ def mix_sources(docs: DataFrame, size: str = "size", key: str = "doc_id", shards
                 **rules) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``: what the mix takes of each row.
 
-    ``copies`` lists ``pass``, ``words`` (all of the row's, but for the last
-    row that a source's quota reaches), ``shard`` and ``place``; it is empty
-    for rows not taken and for rows without words.  A null source is a source
+    ``copies`` lists ``pass``, ``words`` (all of the row's), ``shard`` and
+    ``place``; it is empty for rows not taken and for rows without words.  The
+    last row that a source's quota reaches is taken or left, whichever comes
+    nearer to the target.  A null source is a source
     of its own.  ``rules`` go to :func:`source_targets`.  ``docs`` is read
     twice, so hold it if it is dear to compute.
     """
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, size: str = "size", key: str = "doc_id", shards
     ahead = Window.partitionBy("_block").orderBy("_order", key, size).rowsBetween(Window.unboundedPreceding, -1)
     copies = F.transform("_shares", lambda c: F.struct(
         c["pass"].alias("pass"),
-        F.greatest(F.lit(0), F.least(F.col(size), c["quota"] - F.col("_ahead"))).cast("long").alias("words"),
+        F.when(2 * (c["quota"] - F.col("_ahead")) >= F.col(size), F.col(size)).otherwise(0).cast("long").alias("words"),
         c["shard"].alias("shard"), F.xxhash64(F.lit(seed + 1), "_order", c["pass"]).alias("place")))
     return (dealt.withColumn("_ahead", F.coalesce(F.sum(size).over(ahead), F.lit(0)))
             .join(plan, "_block")
@@ -117,17 +117,17 @@ def mix_sources(docs: DataFrame, size: str = "size", key: str = "doc_id", shards
 
 
 def mixed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: a row of ``docs`` for each copy taken, in shuffled order within each shard.
+    """The mix itself: a whole row of ``docs`` for each copy taken, in shuffled order within each shard.
 
-    A row taken in part keeps its first words.  Write the result with
-    ``partitionBy("shard")`` to get the shards, each as files in order.
+    Adds ``shard``, unless ``docs`` has a column of that name, which then
+    stays.  Write the result with ``partitionBy("shard")`` to get the shards,
+    each as files in order.
     """
-    columns = docs.columns
-    drawn = mix_sources(docs.withColumn("_size", word_count(F.col(text))), "_size", key, **options)
-    copies = drawn.select(*columns, "_size", F.inline("copies"))
-    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(SPACED_WORD), 0), F.lit(1), F.col("words").cast("int")), "")
-    cut = copies.withColumn(text, F.when(F.col("words") < F.col("_size"), start).otherwise(F.col(text)))
-    return cut.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").select(*columns, "shard")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "source", F.col(key).alias("_key"),
+                       word_count(F.col(text)).alias("_size"))
+    copies = mix_sources(rows, "_size", "_key", **options).select("_row", F.inline("copies"))
+    ordered = copies.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
+    return ordered.select("_row.*", *([] if "shard" in docs.columns else ["shard"]))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

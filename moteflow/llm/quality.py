@@ -47,7 +47,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     twice or more).
 
     Equal runs are found by sorting plain numbers: the upper bits of a run's
-    hash followed by the run's place in the text.
+    hash followed by the run's place in the text.  Runs that agree in these
+    bits are then compared by their full hashes.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in COUNTS]
     following = ", ".join(f"get(_hashes, i + {k})" for k in range(1, RUN))
@@ -60,9 +61,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "_bits": "length(bin(size(_runs)))",
         "_sorted": "if(size(array_distinct(_runs)) = size(_runs), array(), sort_array("
                    "transform(_runs, (hash, place) -> shiftleft(shiftright(hash, _bits), _bits) + place)))",
-        "_repeated": "sort_array(transform(filter(_sorted, (x, i) -> shiftright(x, _bits) = shiftright(get(_sorted, i - 1), _bits)"
-                     " OR shiftright(x, _bits) = shiftright(get(_sorted, i + 1), _bits)),"
-                     " x -> x - shiftleft(shiftright(x, _bits), _bits)))",
+        "_alike": "sort_array(transform(filter(_sorted, (x, i) -> shiftright(x, _bits) = shiftright(get(_sorted, i - 1), _bits)"
+                  " OR shiftright(x, _bits) = shiftright(get(_sorted, i + 1), _bits)),"
+                  " x -> named_struct('run', get(_runs, int(x - shiftleft(shiftright(x, _bits), _bits))),"
+                  " 'place', x - shiftleft(shiftright(x, _bits), _bits))))",
+        "_repeated": "sort_array(transform(filter(_alike, (x, i) -> x.run = get(_alike, i - 1).run OR x.run = get(_alike, i + 1).run), x -> x.place))",
     }
     staged = docs
     for name, step in steps.items():
@@ -145,7 +148,8 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with the same columns."""
     labelled = docs.select("doc_id", "lang", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
     cutoffs = fit_cutoffs(measure(labelled), labels)
-    return judge(measure(docs), cutoffs).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "lang", "text")
+    return judge(measure(rows), cutoffs).where("kept").select("_row.*")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

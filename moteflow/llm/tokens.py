@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -221,6 +222,8 @@ class WordTokenizer:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space."""
+        if self.pattern and chunk.isascii() and chunk.isalpha():
+            return array("I", self._word(chunk.lower())).tobytes()
         ids, at = [], 0
         for mark in [*self.marks.finditer(chunk), None]:
             for word in self._words(chunk[at:mark.start() if mark else len(chunk)]):
@@ -228,7 +231,7 @@ class WordTokenizer:
             if mark:
                 ids.append(self.special[mark[0]])
                 at = mark.end()
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""

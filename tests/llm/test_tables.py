@@ -12,10 +12,11 @@ from moteflow.llm.sharding import hilbert_index, hilbert_shards
 def test_targets_and_copies(spark):
     docs = texts.frame(spark, texts.copies(seed=6)).withColumn("size", word_count(F.col("text")))
     rows = mix_sources(docs).collect()
-    sizes, targets, taken = {}, {}, {}
+    sizes, targets, taken, longest = {}, {}, {}, {}
     for r in rows:
         words = sum(c.words for c in r.copies)
-        assert words <= 2 * r.size
+        assert words in (0, r.size, 2 * r.size)
+        longest[r.source] = max(longest.get(r.source, 0), r.size)
         sizes[r.source] = sizes.get(r.source, 0) + r.size
         taken[r.source] = taken.get(r.source, 0) + words
         targets[r.source] = r.target
@@ -30,10 +31,11 @@ def test_targets_and_copies(spark):
         full |= above
     for s in sizes:
         assert abs(targets[s] - (2 * sizes[s] if s in full else unit * weights[s])) < 1e-6
-        assert abs(taken[s] - targets[s]) <= 0.5
+        assert abs(taken[s] - targets[s]) <= longest[s] / 2 + 1
     mixed = mixed_texts(docs)
     assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == sum(taken.values())
     assert mixed.select("shard").distinct().count() == 16
+    assert {r.text for r in mixed.collect()} <= {r.text for r in docs.collect()}
 
 
 def test_empty_tables(spark):

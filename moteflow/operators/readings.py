@@ -11,6 +11,13 @@ from moteflow.functions.timeparts import MICROS_PER_DAY, MICROS_PER_SECOND, seco
 STORED_KEY_PATTERN = r"^\d+-[0-3]\z"
 
 
+def _sensor_number() -> Column:
+    """The number before the dash of a valid ``sensor_key``: ``<digits>-<0-3>`` once trimmed, ending in ``sensor_type``."""
+    key = F.trim(F.col("sensor_key"))
+    valid = key.rlike(STORED_KEY_PATTERN) & (F.substring_index(key, "-", -1).cast("int") == F.col("sensor_type"))
+    return F.when(valid, F.substring_index(key, "-", 1).try_cast("bigint"))
+
+
 def valid_stored(stored: DataFrame) -> DataFrame:
     """Valid stored readings with the sensor number split from the key.
 
@@ -19,24 +26,36 @@ def valid_stored(stored: DataFrame) -> DataFrame:
     32-bit stored values are widened exactly to doubles.  Repeated documents
     are kept: each counts.
     """
-    key = F.trim(F.col("sensor_key"))
-    sensor_id = F.substring_index(key, "-", 1).try_cast("bigint")
     measurement = F.col("measurement").cast("double")
-    valid = (
-        key.rlike(STORED_KEY_PATTERN)
-        & (F.substring_index(key, "-", -1).cast("int") == F.col("sensor_type"))
-        & sensor_id.isNotNull()
-        & is_finite(measurement)
-    )
-    return stored.where(valid).select(
+    return stored.where(_sensor_number().isNotNull() & is_finite(measurement)).select(
         "doc_id",
         "read_time",
-        sensor_id.alias("sensor_id"),
+        _sensor_number().alias("sensor_id"),
         "sensor_type",
         measurement.alias("measurement"),
     )
 
 
+def stored_voltages(stored: DataFrame) -> DataFrame:
+    """Finite voltages of stored readings with a valid key, whatever they measured."""
+    voltage = F.col("voltage").cast("double")
+    return stored.where(_sensor_number().isNotNull() & is_finite(voltage)).select(
+        _sensor_number().alias("sensor_id"), "read_time", voltage.alias("voltage"))
+
+
+def not_stored(fed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Feed readings that the store lacks, each once, under the smallest ``line_no`` that holds it.
+
+    Both sides are compared by sensor, type, time and the 32-bit values that the store keeps.
+    """
+    same = ["read_time", "sensor_id", "sensor_type", "measurement", "voltage"]
+    # Adding 0 turns -0 into 0, so both are one value.
+    values = {c: F.col(c).cast("float") + F.lit(0).cast("float") for c in ("measurement", "voltage")}
+    new = fed.withColumns(values).groupBy(*same).agg(F.min("line_no").alias("line_no"))
+    known = stored.select("read_time", _sensor_number().alias("sensor_id"), "sensor_type", *[v.alias(c) for c, v in values.items()])
+    return new.join(known, same, "left_anti").select("line_no", *same)
+
+
 def latest_time(df: DataFrame, column: str = "read_time") -> Column:
     """The newest time in ``df``, as a literal.
 

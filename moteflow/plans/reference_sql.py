@@ -344,10 +344,10 @@ def _tagged(allow_extra: bool) -> str:
     lead = [(count_bad, "fields"), (f"{tag} IS NULL OR {tag} NOT BETWEEN 0 AND 3", "tag")]
     tail = [(f"{c['type_no']} <> {tag}", "mismatch")]
     return f"""parsed AS (
-    SELECT file_name, line, {c['read_time']} AS read_time, {c['sensor_id']} AS sensor_id,
+    SELECT file_name, landed_at, line, {c['read_time']} AS read_time, {c['sensor_id']} AS sensor_id,
            CAST({c['type_no']} AS INTEGER) AS sensor_type, {c['measurement']} AS measurement,
            {c['voltage']} AS voltage, {_reason(lead, c, tail)} AS reason
-    FROM (SELECT file_name, line, {_STRIP.format(x='line')} AS f FROM landed_lines)
+    FROM (SELECT file_name, landed_at, line, {_STRIP.format(x='line')} AS f FROM landed_lines)
 )"""
 
 
@@ -487,3 +487,67 @@ SELECT r.sensor_type, s.municipality, count(*)::BIGINT AS n, min(measurement) AS
 FROM fed r JOIN placed p USING (sensor_id) JOIN spaces s USING (space_id)
 WHERE epoch_us(read_time) > (SELECT max(epoch_us(read_time)) FROM fed) - 7 * {DAY_US} AND s.municipality IS NOT NULL
 GROUP BY r.sensor_type, s.municipality"""
+
+# ---- condition of sensors, spaces and landing -------------------------------------------
+
+HOUR = "epoch_us(read_time) // 3600000000"
+
+IMPLAUSIBLE_TEMPERATURES = f"""WITH {VALID_STORED},
+hourly AS (SELECT *, {HOUR} AS h FROM valid WHERE sensor_type = 0),
+medians AS (SELECT h, quantile_disc(measurement, 0.5) AS hour_median FROM hourly GROUP BY h)
+SELECT doc_id, sensor_id, read_time, measurement, hour_median
+FROM hourly JOIN medians USING (h) WHERE abs(measurement - hour_median) > 10"""
+
+LANDING_LAG_PROFILE = f"""WITH {_STREAM_VALID},
+lags AS (SELECT sensor_type, epoch_us(landed_at) - epoch_us(read_time) AS lag FROM valid),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sensor_type ORDER BY lag) AS r, count(*) OVER (PARTITION BY sensor_type) AS n FROM lags)
+SELECT sensor_type, count(*)::BIGINT AS n, min(lag) FILTER (100 * r >= 50 * n) / 1e6 AS lag_p50, min(lag) FILTER (100 * r >= 95 * n) / 1e6 AS lag_p95,
+       min(lag) FILTER (100 * r >= 99 * n) / 1e6 AS lag_p99, max(lag) / 1e6 AS lag_max
+FROM ranked GROUP BY sensor_type"""
+
+SENSOR_BIAS = f"""WITH {VALID_STORED}, {PLACES},
+means AS (SELECT sensor_id, space_id, {HOUR} AS h, avg(measurement) AS mean
+          FROM valid JOIN placed USING (sensor_id) WHERE sensor_type = 0 GROUP BY ALL),
+gaps AS (SELECT a.sensor_id, a.space_id, a.h, any_value(a.mean) - avg(b.mean) AS gap
+         FROM means a JOIN means b ON a.space_id = b.space_id AND a.h = b.h AND a.sensor_id <> b.sensor_id GROUP BY ALL)
+SELECT sensor_id, space_id, count(*)::BIGINT AS n_hours, quantile_disc(gap, 0.5) AS bias FROM gaps GROUP BY sensor_id, space_id"""
+
+HEATED_EMPTY_SPACES = f"""WITH {VALID_STORED}, {PLACES},
+here AS (SELECT space_id, sensor_type, epoch_us(read_time) AS t, measurement AS m FROM valid JOIN placed USING (sensor_id)),
+warm AS (SELECT row_number() OVER () AS id, * FROM here WHERE sensor_type = 0),
+known AS (SELECT w.id, w.space_id, any_value(w.m) AS m, bool_and(v.m <= 0) AS idle
+          FROM warm w JOIN here v ON v.space_id = w.space_id AND v.sensor_type = 3 AND v.t > w.t - 3600000000 AND v.t <= w.t GROUP BY ALL)
+SELECT space_id, count(*)::BIGINT AS n_known, count(*) FILTER (idle)::BIGINT AS n_empty,
+       count(*) FILTER (idle AND m >= 19.5)::BIGINT AS n_heated_empty
+FROM known GROUP BY space_id"""
+
+BATTERY_OUTLOOK = f"""WITH {PLACES},
+recent AS (SELECT TRY_CAST(split_part(trim(sensor_key), '-', 1) AS BIGINT) AS sensor_id, CAST(voltage AS DOUBLE) AS v,
+                  (epoch_us(read_time) - epoch_us({NOW_ALL})) / {DAY_US} AS day
+           FROM stored_readings
+           WHERE regexp_full_match(trim(sensor_key), '\\d+-[0-3]') AND TRY_CAST(split_part(trim(sensor_key), '-', 2) AS INTEGER) = sensor_type
+             AND isfinite(voltage) AND epoch_us(read_time) > epoch_us({NOW_ALL}) - 30 * {DAY_US}),
+lines AS (SELECT sensor_id, count(*)::BIGINT AS n, regr_slope(v, day) AS slope, regr_intercept(v, day) AS level
+          FROM recent WHERE sensor_id IS NOT NULL GROUP BY sensor_id HAVING max(day) - min(day) >= 1)
+SELECT sensor_id, space_id, n, level AS voltage_now, level + 14 * slope AS voltage_ahead FROM lines LEFT JOIN placed USING (sensor_id)"""
+
+READINGS_BACKFILL = f"""WITH fed AS ({PARSE_RAW_LINES}),
+known AS (SELECT TRY_CAST(split_part(trim(sensor_key), '-', 1) AS BIGINT) AS sensor_id, * EXCLUDE (doc_id, sensor_key) FROM stored_readings
+          WHERE regexp_full_match(trim(sensor_key), '\\d+-[0-3]') AND TRY_CAST(split_part(trim(sensor_key), '-', 2) AS INTEGER) = sensor_type),
+narrow AS (SELECT line_no, read_time, sensor_id, sensor_type, CAST(measurement AS FLOAT) AS measurement, CAST(voltage AS FLOAT) AS voltage FROM fed)
+SELECT min(line_no) AS line_no, read_time, sensor_id, sensor_type, measurement, voltage
+FROM narrow ANTI JOIN known USING (read_time, sensor_id, sensor_type, measurement, voltage)
+GROUP BY read_time, sensor_id, sensor_type, measurement, voltage"""
+
+LIVE_SENSOR_STATUS = f"""WITH {_STREAM_VALID}
+SELECT sensor_id, sensor_type, read_time, measurement, voltage, landed_at FROM valid WHERE read_time <= landed_at
+QUALIFY row_number() OVER (PARTITION BY sensor_id, sensor_type ORDER BY read_time DESC, landed_at DESC, measurement DESC, voltage DESC) = 1"""
+
+LANDING_FILE_LEDGER = f"""WITH {_tagged(False)}
+SELECT file_name, count(*)::BIGINT AS n_lines, count(*) FILTER (reason IS NULL)::BIGINT AS n_readings,
+       count(*) FILTER (reason IS NOT NULL)::BIGINT AS n_rejects, (count(*) - count(DISTINCT line))::BIGINT AS n_repeats
+FROM parsed GROUP BY file_name"""
+
+FAULTY_TOPIC_LANDING = """SELECT topic, "partition", "offset", value, CASE WHEN txt IS NULL THEN 'encoding' ELSE 'fields' END AS reason
+FROM (SELECT *, try(decode(value)) AS txt FROM topic_feed)
+WHERE topic IN ('0', '1', '2', '3') AND (txt IS NULL OR len(string_split(txt, ' ')) < 5)"""

@@ -19,13 +19,14 @@ from moteflow.operators.parse import READING_COLUMNS
 from moteflow.session import new_work_dir, path_exists, utc_session
 from moteflow.sources import tables
 from moteflow.sources.files import landing_stream
-from moteflow.streaming import live, topics
+from moteflow.streaming import ledger, live, topics
 from moteflow.streaming.ingest import (
     FrequentSettings,
     IngestLayout,
     parse_landed,
     read_output,
     readings_of,
+    start_file_sink,
     start_ingest,
     start_stateful,
     with_trigger,
@@ -196,3 +197,30 @@ def topic_consume_land(spark: SparkSession, folder: str, out: str | None = None)
     for q in topics.start_landing(records, f"{out}/landing", f"{out}/faulty", f"{out}/checkpoints", NOW, f"{out}/consumed"):
         q.awaitTermination()
     return _read_sink(spark, f"{out}/consumed", consume_records(tables.topic_feed(spark, folder)).schema)
+
+
+def faulty_topic_landing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The feed-topic records that landing leaves out, streamed into a table of their own under ``out``."""
+    out = out or new_work_dir(spark, "landing-faults")
+    faults = topics.landing_faults(tables.stream_table(spark, folder, tables.TOPIC_FEED))
+    start_file_sink(faults, f"{out}/faulty", f"{out}/checkpoint", NOW, partition_by=()).awaitTermination()
+    return _read_sink(spark, f"{out}/faulty", faults.schema)
+
+
+def live_sensor_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The newest reading of every sensor and type, kept current under ``out``; misdated readings are ignored."""
+    utc_session(spark)
+    out = out or new_work_dir(spark, "sensor-status")
+    readings = readings_of(parse_landed(landed_stream(spark, folder), keys=("landed_at",)), ("landed_at",))
+    log = live.UpsertLog(f"{out}/status", ("sensor_id", "sensor_type"))
+    live.start_update_log(live.newest_readings(readings), log, f"{out}/checkpoint", NOW).awaitTermination()
+    return live.sensor_status_table(log, spark)
+
+
+def landing_file_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Lines, readings, rejects and repeated lines of every landed file, kept under ``out``."""
+    utc_session(spark)
+    out = out or new_work_dir(spark, "ledger")
+    files = ledger.FileLedger(f"{out}/ledger")
+    ledger.start_ledger(landed_stream(spark, folder), files, f"{out}/checkpoint", NOW).awaitTermination()
+    return files.current(spark)

@@ -69,6 +69,15 @@ def slot_means(readings: DataFrame, placed: DataFrame, space_dim: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("n"), F.sum("measurement").alias("total")))
 
 
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Newest reading per sensor and type, of those not dated after their own landing.
+
+    Equal times go to the later landing, then the greater measurement, then the greater voltage.
+    """
+    newest = F.max(F.struct("read_time", "landed_at", "measurement", "voltage")).alias("newest")
+    return readings.where(F.col("read_time") <= F.col("landed_at")).groupBy("sensor_id", "sensor_type").agg(newest)
+
+
 def start_update_log(aggregated: DataFrame, log: UpsertLog, checkpoint: str,
                      trigger=DEFAULT_TRIGGER, state_partitions: int | None = None) -> StreamingQuery:
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(log)
@@ -90,6 +99,12 @@ def slot_means_table(log: UpsertLog, spark: SparkSession) -> DataFrame:
                       mean.alias("mean_value"), day_night_label(mean).alias("label"))
 
 
+def sensor_status_table(log: UpsertLog, spark: SparkSession) -> DataFrame:
+    cur = log.current(spark, "sensor_id bigint, sensor_type int, "
+                             "newest struct<read_time: timestamp, landed_at: timestamp, measurement: double, voltage: double>")
+    return cur.select("sensor_id", "sensor_type", "newest.read_time", "newest.measurement", "newest.voltage", "newest.landed_at")
+
+
 def frequent_watermarked(readings: DataFrame, lateness: str = "10 minutes", size: str = "1 hour",
                          slide: str = "30 seconds", k: float = 5) -> DataFrame:
     """Frequent rounded temperatures per window, each window emitted once when closed.

@@ -64,6 +64,13 @@ def start_topic_ingest(records: DataFrame, readings_path: str, rejects_path: str
     ]
 
 
+def landing_faults(records: DataFrame) -> DataFrame:
+    """Feed records that give no landing line, untouched, with the reason: not UTF-8, or fewer than five pieces."""
+    fault = F.when(~F.is_valid_utf8(F.col("value").cast("string")), F.lit("encoding")).otherwise(F.lit("fields"))
+    return (records.where(F.col("topic").isin(*FEED_TOPICS) & tag_topic_record(F.col("topic"), F.col("value")).isNull())
+            .select("topic", "partition", "offset", "value", fault.alias("reason")))
+
+
 def start_landing(records: DataFrame, landing_path: str, faulty_path: str, checkpoint_root: str,
                   trigger=DEFAULT_TRIGGER, consumed_path: str | None = None) -> list[StreamingQuery]:
     """Land tagged lines as text files per sensor type; faulty records go to their own table.
@@ -80,10 +87,9 @@ def start_landing(records: DataFrame, landing_path: str, faulty_path: str, check
     lines = tagged.where(F.col("line").isNotNull()).select(F.col("topic").alias("sensor_type"), "line")
     text = (lines.writeStream.format("text").partitionBy("sensor_type")
             .option("checkpointLocation", f"{checkpoint_root}/landing").option("path", landing_path))
-    faulty = tagged.where(F.col("line").isNull()).select("topic", "partition", "offset")
     queries = [
         with_trigger(text, trigger).start(),
-        start_file_sink(faulty, faulty_path, f"{checkpoint_root}/faulty", trigger, partition_by=()),
+        start_file_sink(landing_faults(records), faulty_path, f"{checkpoint_root}/faulty", trigger, partition_by=()),
     ]
     if consumed_path:
         queries.append(start_file_sink(tagged, consumed_path, f"{checkpoint_root}/consumed", trigger, partition_by=()))

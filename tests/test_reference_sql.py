@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck_connection
-from moteflow.plans import feed, reports, streams
+from moteflow.plans import feed, reports, streams, upkeep
 from moteflow.plans import reference_sql as sql
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
@@ -55,6 +55,12 @@ JOBS = [
     (reports.sensor_dispatch_audit, sql.SENSOR_DISPATCH_AUDIT),
     (reports.sensor_outages, sql.SENSOR_OUTAGES),
     (reports.readings_repair, sql.READINGS_REPAIR),
+    (upkeep.implausible_temperatures, sql.IMPLAUSIBLE_TEMPERATURES),
+    (upkeep.landing_lag_profile, sql.LANDING_LAG_PROFILE),
+    (upkeep.sensor_bias, sql.SENSOR_BIAS),
+    (upkeep.heated_empty_spaces, sql.HEATED_EMPTY_SPACES),
+    (upkeep.battery_outlook, sql.BATTERY_OUTLOOK),
+    (upkeep.readings_backfill, sql.READINGS_BACKFILL),
     (streams.backend_ingest_stream, sql.BACKEND_INGEST_STREAM),
     (streams.backend_slot_stream, sql.BACKEND_SLOT_STREAM),
     (streams.backend_frequent_stream, sql.BACKEND_FREQUENT_STREAM),
@@ -65,6 +71,9 @@ JOBS = [
     (streams.stream_daily_stats_municipality, sql.STREAM_DAILY_STATS_MUNICIPALITY),
     (streams.stream_slot_means, sql.STREAM_SLOT_MEANS),
     (streams.stream_parse_topic_records, sql.STREAM_PARSE_TOPIC_RECORDS),
+    (streams.faulty_topic_landing, sql.FAULTY_TOPIC_LANDING),
+    (streams.live_sensor_status, sql.LIVE_SENSOR_STATUS),
+    (streams.landing_file_ledger, sql.LANDING_FILE_LEDGER),
 ]
 
 # Streams are slower, and the per-window value listings run to a million rows

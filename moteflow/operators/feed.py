@@ -131,7 +131,7 @@ def _starts(span: int):
 
 
 def replay_batches(cleaned: DataFrame, span="30 seconds") -> DataFrame:
-    """Anchored replay batches of the cleaned feed.
+    """Anchored replay batches of the kept feed lines (``line_no``, ``read_time``), in any order.
 
     The first line anchors a batch, which takes every following line up to
     and including anchor + span; the first line past that anchors the next.
@@ -145,8 +145,9 @@ def replay_batches(cleaned: DataFrame, span="30 seconds") -> DataFrame:
     """
     span_us = seconds(span) * MICROS_PER_SECOND
     block_us = span_us * BLOCK_SPANS
-    lines = cleaned.select("line_no", F.unix_micros("read_time").alias("t_us"))
     checkpoint_root(cleaned.sparkSession)
+    # Two numbers a line, kept so that the lines are parsed only once.
+    lines = cleaned.select("line_no", F.unix_micros("read_time").alias("t_us")).checkpoint()
     times = (lines.select("t_us").distinct()
              .withColumn("block_us", F.col("t_us") - F.pmod(F.col("t_us"), F.lit(block_us))).checkpoint())
     ends = times.groupBy("block_us").applyInPandas(

@@ -60,4 +60,4 @@ def feed_publish_topics(spark: SparkSession, folder: str, out: str | None = None
 def feed_replay_batches(spark: SparkSession, folder: str, span="30 seconds") -> DataFrame:
     """Anchored replay batch of every kept line."""
     utc_session(spark)
-    return feed.replay_batches(feed.sort_clean(tables.raw_feed(spark, folder)), span)
+    return feed.replay_batches(parse.raw_readings(tables.raw_feed(spark, folder)), span)

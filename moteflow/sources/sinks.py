@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def write_sorted_lines(cleaned: DataFrame, path: str) -> None:
-    """Write kept feed lines as text in ``seq`` order.
+    """Write kept feed lines, as ``sort_clean`` gives them, as text in ``seq`` order.
 
-    Lines are range-partitioned on ``seq`` and sorted within each part, so
-    the part files, taken in name order, hold the feed in order; concatenated
-    they are the replay source.  No single task writes the whole feed.
+    Their partitions are in order already and are written as they are, so the
+    part files, taken in name order, hold the feed in order; concatenated they
+    are the replay source.  No single task writes the whole feed.
     """
-    (cleaned.repartitionByRange("seq").sortWithinPartitions("seq")
-     .select("line").write.mode("overwrite").text(path))
+    cleaned.select("line").write.mode("overwrite").text(path)
 
 
 def write_topic_records(records: DataFrame, path: str) -> None:

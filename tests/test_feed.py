@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from moteflow.operators import feed
+from moteflow.sources.sinks import write_sorted_lines
 
 UTC = dt.timezone.utc
 
@@ -86,3 +87,18 @@ def test_consume_tags_and_truncates(spark):
     records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     got = {(r.topic, r.offset): r.line for r in feed.consume_records(records).collect()}
     assert got == {("0", 0): "0 a b c d e", ("1", 1): None, ("2", 2): None}
+
+
+def test_sorted_files_hold_the_feed_in_order(spark, tmp_path):
+    """Part files in name order, made-up lines spread over several partitions."""
+    rows = [(i, f"2020-03-01 00:{i * 7 % 60:02}:{i % 60:02}.000 {i}-0 20.5 2.7") for i in range(1, 400)]
+    raw = spark.createDataFrame(rows, "line_no long, line string").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_sorted_lines(feed.sort_clean(raw), str(tmp_path / "sorted"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "sorted").glob("part-*"))
+    written = [line for f in files for line in f.read_text().splitlines()]
+    assert len(files) > 1
+    assert written == [line for _, line in sorted(rows, key=lambda r: (r[1].split(" ")[1], r[0]))]

@@ -381,6 +381,23 @@ TOPIC_CONSUME_LAND = """SELECT topic, "partition", "offset",
 FROM (SELECT topic, "partition", "offset", try(decode(value)) AS txt FROM topic_feed)
 WHERE topic IN ('0', '1', '2', '3')"""
 
+TOPIC_LANDING_FILES = """WITH RECURSIVE landed AS (
+    SELECT topic, "partition", "offset", append_time,
+           row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset", append_time) AS rn
+    FROM topic_feed
+    WHERE topic IN ('0', '1', '2', '3') AND len(string_split(try(decode(value)), ' ')) >= 5),
+chain(topic, "partition", rn, file_no, opened_at) AS (
+    SELECT topic, "partition", rn, 0::BIGINT, append_time FROM landed WHERE rn = 1
+    UNION ALL
+    SELECT k.topic, k."partition", k.rn,
+           CASE WHEN k.append_time > c.opened_at + INTERVAL 30 SECOND THEN c.file_no + 1 ELSE c.file_no END,
+           CASE WHEN k.append_time > c.opened_at + INTERVAL 30 SECOND THEN k.append_time ELSE c.opened_at END
+    FROM chain c JOIN landed k ON k.topic = c.topic AND k."partition" = c."partition" AND k.rn = c.rn + 1
+)
+SELECT topic, "partition", file_no, opened_at, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS n_lines
+FROM chain JOIN landed USING (topic, "partition", rn)
+GROUP BY topic, "partition", file_no, opened_at"""
+
 FEED_SORT_CLEAN = f"""WITH {_RAW_PARSED}
 SELECT line_no, trimmed AS line, read_time,
        row_number() OVER (ORDER BY read_time, line_no)::BIGINT AS seq

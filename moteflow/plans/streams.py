@@ -19,7 +19,7 @@ from moteflow.operators.parse import READING_COLUMNS
 from moteflow.session import new_work_dir, path_exists, utc_session
 from moteflow.sources import tables
 from moteflow.sources.files import landing_stream
-from moteflow.streaming import ledger, live, topics
+from moteflow.streaming import ledger, live, rolling, topics
 from moteflow.streaming.ingest import (
     FrequentSettings,
     IngestLayout,
@@ -207,6 +207,18 @@ def faulty_topic_landing(spark: SparkSession, folder: str, out: str | None = Non
     return _read_sink(spark, f"{out}/faulty", faults.schema)
 
 
+def topic_landing_files(spark: SparkSession, folder: str, out: str | None = None, span: str = "30 seconds") -> DataFrame:
+    """The landing files that the feed topics fill, each with ``span`` of arrivals, written under ``out``.
+
+    Run again with the same ``out``, it goes on with the files that were still open.
+    """
+    utc_session(spark)
+    out = out or new_work_dir(spark, "rolling")
+    files = rolling.RollingFiles(f"{out}/files", span)
+    rolling.start_rolling(tables.stream_table(spark, folder, tables.TOPIC_FEED), files, f"{out}/checkpoint", NOW).awaitTermination()
+    return files.current(spark)
+
+
 def live_sensor_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The newest reading of every sensor and type, kept current under ``out``; misdated readings are ignored."""
     utc_session(spark)

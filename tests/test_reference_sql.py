@@ -15,6 +15,7 @@ JOBS = [
     (feed.feed_publish_topics, sql.FEED_PUBLISH_TOPICS),
     (feed.feed_replay_batches, sql.FEED_REPLAY_BATCHES),
     (streams.topic_consume_land, sql.TOPIC_CONSUME_LAND),
+    (streams.topic_landing_files, sql.TOPIC_LANDING_FILES),
     (feed.parse_raw_lines, sql.PARSE_RAW_LINES),
     (feed.reject_raw_lines, sql.REJECT_RAW_LINES),
     (feed.parse_tagged_lines, sql.PARSE_TAGGED_LINES),

@@ -1,19 +1,24 @@
 """Remove lines that are the same as, or nearly the same as, an earlier line.
 
 A line is the set of its words.  Two lines match if their sets are at least
-80 % alike, which an exact similarity join finds: each line's words are ordered
-from rare to common, and matching lines must share one of the first few (the
-prefix).  The places of the shared word, the lengths of the sets and the
-parities of their words' hashes rule out most other pairs before the sets are
-compared.
-
-How common a word is comes from a count-min sketch; any order gives the same
-matches, a good one only makes fewer candidates.  A word that the sketch knows
+80 % alike, which an exact similarity join finds.  The words of a line are
+dealt into cells by the leading bits of their hashes, and the words in a cell
+are one part of the line.  Every word in which two lines differ changes one
+cell, so lines with more parts than such words have a part in common, and the
+first few parts of a line, from rare to common, are enough to find it.  Parts
+of two and more words hardly ever meet by chance, however large the corpus.
+Sizes and the parities of the words' hashes rule out most other pairs before
+the sets are compared.
+
+How common a part is comes from a count-min sketch; any order gives the same
+matches, a good one only makes fewer candidates.  A part that the sketch knows
 to be unique has no partner and is never passed on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,16 +31,56 @@ from moteflow.llm.words import line_ranges, mix, shared, split_words, word_hashe
 from moteflow.session import new_work_dir
 
 PERCENT = 80
-# Counts that separate rare from common words.
-LEVELS = (2, 4, 8, 16, 64, 256, 1024, 8192)
+# Words in a cell, on average, at most.
+CELL_WORDS = 2
+# Counts that separate rare from common parts.
+LEVELS = (2, 64, 1024)
 SKETCH_BITS = 26
-# Lines whose sets are needed are marked by so many bits of their identity; a few others are read as well.
-MARK_BITS = 27
+# Parts that reach this level may join many lines.
+COMMON_LEVEL = 2
+# Lines and rows whose sets are needed are marked by so many bits of their hash; a few others are read as well.
+MARK_BITS = 24
 PARITIES = ("low", "high")
 
 
-def _words(texts: pa.Array) -> np.ndarray:
-    return word_hashes(split_words(texts))
+def _level(size: np.ndarray) -> np.ndarray:
+    """Leading bits that deal sets of these sizes into cells of about ``CELL_WORDS`` words or fewer."""
+    return np.ceil(np.log2(np.maximum(size / CELL_WORDS, 1))).astype(np.int64)
+
+
+def _parts(words: np.ndarray, start: np.ndarray, size: np.ndarray) -> Iterator[tuple]:
+    """Parts of each set: line, hash and number of words, in order of lines, one level of cells after the other.
+
+    A set is dealt at the levels of all smaller sets that can match it, at its
+    own, and on to the first one where it has more parts than words that may
+    differ.  Of two sets that match, one has enough parts at a level that both
+    are dealt at.
+    """
+    line_of, mixed = np.repeat(np.arange(len(size)), size), mix(words, 5)
+    level, own, differ = _level(-(-size * PERCENT // 100)), _level(size), _most_different(size)
+    dealt = np.ones(len(size), bool)
+    while dealt.any():
+        chosen = np.flatnonzero(dealt[line_of])
+        line = line_of[chosen]
+        bits = level[line]
+        cell = np.where(bits > 0, words[chosen] >> np.minimum(64 - bits, 63).astype(np.uint64), np.uint64(0))
+        new = np.ones(len(chosen), bool)
+        new[1:] = (cell[1:] != cell[:-1]) | (line[1:] != line[:-1])
+        first = np.flatnonzero(new)
+        line = line[first]
+        yield line, mix(np.add.reduceat(mixed[chosen], first) + level[line].astype(np.uint64), 6), np.diff(np.append(first, len(chosen)))
+        dealt &= (level < own) | (np.bincount(line, minlength=len(size)) <= differ)
+        level += 1
+
+
+def _most_different(size: np.ndarray) -> np.ndarray:
+    """In how many words sets of these sizes can differ from one that matches."""
+    return (size + size * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
+
+
+def _all_parts(texts: pa.Array) -> np.ndarray:
+    *_, words, start, size = _line_sets(texts)
+    return np.concatenate([words[:0], *[part for _, part, _ in _parts(words, start, size)]])
 
 
 def _parities(words: np.ndarray, start: np.ndarray) -> list[pa.Array]:
@@ -46,6 +91,14 @@ def _parities(words: np.ndarray, start: np.ndarray) -> list[pa.Array]:
             for half in (0, 1)]
 
 
+def _order(values: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Order by line, then by value."""
+    order = np.argsort(values)
+    line = line[order]
+    # Short integers are sorted in one pass over their bytes.
+    return order[np.argsort(line.astype(np.uint16) if len(line) and line.max() < 1 << 16 else line, kind="stable")]
+
+
 def _line_sets(texts: pa.Array) -> tuple:
     """Text, number and identity of each line with words, and its set: sorted words, start and size."""
     found = split_words(texts)
@@ -53,7 +106,7 @@ def _line_sets(texts: pa.Array) -> tuple:
     number = np.arange(len(begin)) - np.searchsorted(text_of, text_of)
     line_of = np.repeat(np.arange(len(begin)), np.diff(np.append(np.searchsorted(found.start, begin), len(found.start))))
     words = word_hashes(found)
-    order = np.lexsort((words, line_of))
+    order = _order(words, line_of)
     words, line_of = words[order], line_of[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line_of[1:] != line_of[:-1])
@@ -64,42 +117,58 @@ def _line_sets(texts: pa.Array) -> tuple:
 
 
 def _matchable(texts: pa.Array, frequent: Frequent) -> tuple:
-    """Lines whose prefix has a word that may occur elsewhere; equal lines always do.
+    """Lines with a part among their first ones that may occur elsewhere; equal lines always have one.
 
-    Gives the text, number, identity, size and parities of each, and the words
-    of its prefix that may occur elsewhere with their places.
+    Gives the text, number, identity, size and parities of each, these parts, and the common ones among them.
     """
     text_of, number, identity, words, start, size = _line_sets(texts)
-    level = frequent.level(words)
-    order = np.lexsort((level, np.repeat(np.arange(len(size)), size)))
-    place = np.arange(len(words)) - np.repeat(start, size)
-    key = (level[order] > 0) & (place < np.repeat(size - -(-size * PERCENT // 100) + 1, size))
-    keys = np.bincount(np.repeat(np.arange(len(size)), size)[key], minlength=len(size))
-    kept = keys > 0
+    differ, lines, keys, levels = _most_different(size), [text_of[:0]], [words[:0]], [np.zeros(0, np.int8)]
+    for line, part, n_words in _parts(words, start, size):
+        common = frequent.level(part)
+        # From rare to common, then those of several words first.
+        rank = (common.astype(np.uint64) << np.uint64(60)) | ((n_words == 1).astype(np.uint64) << np.uint64(59)) | (part >> np.uint64(5))
+        order = _order(rank, line)
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        place = np.arange(len(line)) - np.repeat(first, np.diff(np.append(first, len(line))))
+        key = order[(common[order] > 0) & (place <= differ[line])]
+        lines.append(line[key])
+        keys.append(part[key])
+        levels.append(common[key])
+    line = np.concatenate(lines)
+    order = np.argsort(line, kind="stable")
+    line, part, common = line[order], np.concatenate(keys)[order], np.concatenate(levels)[order] >= COMMON_LEVEL
+    kept = np.bincount(line, minlength=len(size)) > 0
+
+    def lists(chosen: np.ndarray) -> pa.Array:
+        edges = np.cumsum(np.bincount(line[chosen], minlength=len(size))[kept])
+        return pa.ListArray.from_arrays(np.concatenate([[0], edges]).astype(np.int32), pa.array(part[chosen].view(np.int64)))
+
     parities = _parities(words, start) if len(start) else [pa.array([], pa.int64())] * 2
-    key_edges = np.concatenate([[0], np.cumsum(keys[kept])]).astype(np.int32)
     return (text_of[kept], pa.array(number[kept].astype(np.int32)), pa.array(identity[kept].view(np.int64)),
             pa.array(size[kept].astype(np.int32)), *[p.filter(pa.array(kept)) for p in parities],
-            pa.ListArray.from_arrays(key_edges, pa.array(words[order][key].view(np.int64))),
-            pa.ListArray.from_arrays(key_edges, pa.array(place[key].astype(np.int32))))
+            lists(np.ones(len(part), bool)), lists(common))
 
 
-def _marks(lines: DataFrame) -> np.ndarray:
-    """A bitmap of ``2**MARK_BITS`` bits with the leading bits of each ``line``; its size is fixed."""
-    slot = F.shiftrightunsigned("line", 64 - MARK_BITS)
-    parts = lines.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of ``2**MARK_BITS`` bits with the leading bits of each ``hash``; its size is fixed."""
+    slot = F.shiftrightunsigned("hash", 64 - MARK_BITS)
+    parts = hashes.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
     marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
     for row in parts.toLocalIterator():
         marks[row["part"] << 12:row["part"] + 1 << 12] = np.frombuffer(row["bits"], np.uint8)
     return marks
 
 
+def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    slot = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).view(bool)
+
+
 def _marked_sets(texts: pa.Array, marks: np.ndarray) -> tuple:
     """Identity and set of each distinct marked line."""
     text_of, _, identity, words, start, size = _line_sets(texts)
     first = np.unique(identity, return_index=True)[1]
-    slot = (identity[first] >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-    first = first[(marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).view(bool)]
+    first = first[_marked(identity[first], marks)]
     return (text_of[first], pa.array(identity[first].view(np.int64)),
             pa.array([words[a:a + n].tobytes() for a, n in zip(start[first].tolist(), size[first].tolist())], pa.binary()))
 
@@ -115,13 +184,11 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _possible(a: str, b: str) -> Column:
-    """Whether sets of these sizes and parities that first meet at these places can be alike enough."""
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-    rest = F.least(*[F.col(f"{s}.size") - F.col(f"{s}.place") for s in (a, b)])
+    """Whether sets of these sizes and parities can be alike enough."""
     least, most = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
     differ = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in PARITIES)
-    return ((100 * least >= PERCENT * most) & ((100 + PERCENT) * rest >= PERCENT * sizes)
-            & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes))
+    return ((100 * least >= PERCENT * most)
+            & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -131,45 +198,60 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _with_earlier_match(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """The distinct ``line`` of pairs (``line``, ``other``) that are alike, by their full sets, read again from the texts."""
+def _with_earlier_match(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The distinct ``line`` of pairs (``line``, ``other``) that are alike, by their full sets.
+
+    These are made again from the texts, of the rows where such lines stand first.
+    """
+    context = docs.sparkSession.sparkContext
     pairs = _stored(pairs.distinct())
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(pairs.select("line").union(pairs.select("other"))))
-    sets = _stored(rows_from_text(docs, "_row", text, "line bigint, set binary", lambda texts: _marked_sets(texts, marks.value))
+    wanted = pairs.select("line").union(pairs.select("other")).distinct()
+    lines = context.broadcast(_marks(wanted.withColumnRenamed("line", "hash")))
+    rows = context.broadcast(_marks(distinct.join(wanted, "line", "left_semi").select(F.col("first._row").alias("hash"))))
+
+    @F.arrow_udf(BooleanType())
+    def needed(row: pa.Array) -> pa.Array:
+        return pa.array(_marked(row.to_numpy(zero_copy_only=False).view(np.uint64), rows.value))
+
+    sets = _stored(rows_from_text(docs.where(needed("_row")), "_row", text, "line bigint, set binary", lambda texts: _marked_sets(texts, lines.value))
                    .groupBy("line").agg(F.first("set").alias("set")))
     for side in ("line", "other"):
         pairs = pairs.join(sets.select(F.col("line").alias(side), F.col("set").alias(f"_{side}")), side)
+    lines.destroy()
+    rows.destroy()
     return _stored(pairs.where(_alike("_line", "_other")).select("line").distinct())
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", width_bits: int = SKETCH_BITS) -> DataFrame:
     """``_row`` and the numbers (from 0) of the lines to remove, for rows that have some.
 
-    Lines are ordered by ``key``, then by their number.  Every line is
-    compared with the earliest line that shares a prefix word; those without a
-    match there are compared with all others that do.  Tables hold the few
-    prefix words of each distinct line; whole sets are made only of lines in
-    pairs that sizes, places and parities allow.
+    Lines are ordered by ``key``, then by their number.  Lines that share a
+    common part are first compared with the earliest of them, which leaves few
+    of a large group; then all others are compared that share any part.
+    Tables hold the few first parts of each distinct line; whole sets are made
+    only of lines in pairs that sizes and parities allow.
     """
-    frequent = count_keys(docs, text, _words, LEVELS, depth=1, width_bits=width_bits)
+    frequent = count_keys(docs, text, _all_parts, LEVELS, depth=1, width_bits=width_bits)
     known = docs.sparkSession.sparkContext.broadcast(frequent)
-    schema = "number int, line bigint, size int, low bigint, high bigint, words array<bigint>, places array<int>"
+    schema = "number int, line bigint, size int, low bigint, high bigint, parts array<bigint>, common array<bigint>"
     lines = _stored(rows_from_text(docs.select(F.struct(F.col(key).alias("key"), "_row").alias("_of"), text), "_of", text, schema,
                                    lambda texts: _matchable(texts, known.value)))
+    known.destroy()
     facts = ("size", *PARITIES)
     # Lines are put in order by their first key and number there, equal ones by their identity.
-    distinct = lines.groupBy("line").agg(F.min(F.struct("_of.key", "number")).alias("first"), *[F.first(c).alias(c) for c in (*facts, "words", "places")])
-    prefix = _stored(distinct.select("first.key", "first.number", "line", *facts, F.inline(
-        F.arrays_zip(F.col("words").alias("word"), F.col("places").alias("place")))))
-    mine = prefix.select("word", F.struct("key", "number", "line", *facts, "place").alias("mine"))
-    pivots = mine.groupBy("word").agg(F.min("mine").alias("pivot"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    members = mine.join(pivots, "word").where("mine.line != pivot.line")
-    near = _with_earlier_match(members.where(_possible("mine", "pivot")).select("mine.line", F.col("pivot.line").alias("other")), docs, text)
-    open_lines = mine.join(near, F.col("mine.line") == near["line"], "left_anti")
-    others = mine.withColumnRenamed("mine", "other")
-    earlier = "struct(other.key, other.number, other.line) < struct(mine.key, mine.number, mine.line)"
-    further = open_lines.join(others, "word").where(earlier).where(_possible("mine", "other"))
-    near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), docs, text)).distinct()
+    distinct = _stored(lines.groupBy("line").agg(F.min(F.struct("_of.key", "number", "_of._row")).alias("first"),
+                                                 *[F.first(c).alias(c) for c in (*facts, "parts", "common")]))
+
+    def sharing(parts: str, name: str) -> DataFrame:
+        return distinct.select(F.explode(parts).alias("part"), F.struct("first.key", "first.number", "line", *facts).alias(name))
+
+    pivots = sharing("common", "pivot").groupBy("part").agg(F.min("pivot").alias("pivot"))
+    met = sharing("common", "mine").join(pivots, "part").where("mine.line != pivot.line").where(_possible("mine", "pivot"))
+    near = _with_earlier_match(met.select("mine.line", F.col("pivot.line").alias("other")), distinct, docs, text)
+    mine = sharing("parts", "mine").join(near, F.col("mine.line") == near["line"], "left_anti")
+    further = (mine.join(sharing("parts", "other"), "part").where(_possible("mine", "other"))
+               .where("struct(other.key, other.number, other.line) < struct(mine.key, mine.number, mine.line)"))
+    near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), distinct, docs, text)).distinct()
     place = F.struct("_of", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"))
     later = (lines.select(place.alias("_place"), "line").join(firsts, "line")

@@ -1,9 +1,13 @@
 """Duplicate removal against plain comparisons of all pairs."""
 
+import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import texts
 
+from moteflow.llm import lines
 from moteflow.llm.lines import without_repeated_lines
 from moteflow.llm.near import distinct_documents, near_duplicates
 from moteflow.llm.passages import without_repeats
@@ -75,6 +79,39 @@ def test_lines_equal_a_scan_in_order(spark):
     assert {r.doc_id: r.kept_text for r in found.collect()} == expected
 
 
+class Everything:
+    """Knows all parts as ones that may occur elsewhere."""
+
+    def level(self, keys):
+        return np.ones(len(keys), np.int8)
+
+
+def passed_on(found, frequent):
+    """The parts that each line is looked up by."""
+    return [set(parts) for parts in lines._matchable(pa.array(found, pa.large_string()), frequent)[-2].to_pylist()]
+
+
+def test_lines_that_match_share_a_part():
+    rng = random.Random(8)
+    for size in [*range(1, 40), 90, 400] * 8:
+        a = [f"w{rng.randrange(10 ** 9)}" for _ in range(size)]
+        b = list(a)
+        for _ in range(size):
+            changed = list(b)
+            where = rng.randrange(len(b))
+            changed[where:where + rng.choice((0, 1))] = rng.choice(([], [f"w{rng.randrange(10 ** 9)}"]))
+            b = changed if alike(set(a), set(changed)) else b
+        first, second = passed_on([" ".join(a), " ".join(b)], Everything())
+        assert first & second, (a, b)
+
+
+def test_unlike_lines_of_the_same_words_are_seldom_compared():
+    rng = random.Random(9)
+    found = [" ".join(f"w{rng.randrange(2000)}" for _ in range(40)) for _ in range(1000)]
+    shared = Counter(part for parts in passed_on(found, Everything()) for part in parts)
+    assert sum(n * (n - 1) // 2 for n in shared.values()) < 3 * len(found)
+
+
 def test_passages_equal_counting_all_windows(spark):
     rows, length = texts.copies(seed=5), 6
     split = {k: texts.words(t) for k, t in rows}

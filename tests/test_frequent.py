@@ -127,3 +127,9 @@ def test_approximate_heavy_hitters_keep_the_bounds(spark):
         assert r.total == total and abs(r.n - c[v]) <= 0.01 * total
         assert abs(r.n_distinct - distinct) <= max(1, 0.02 * distinct)
         assert int(r.last_ts.replace(tzinfo=UTC).timestamp() * 1_000_000) == last
+
+
+def test_per_batch_windows_are_summed_before_values_are_expanded(spark):
+    found = freq.frequent_values_per_batch(two_panes(spark), "60 seconds", "30 seconds", k=1.5)
+    # A window function over the expanded rows would send every value once for each of its windows.
+    assert "Window [" not in found._jdf.queryExecution().optimizedPlan().toString()

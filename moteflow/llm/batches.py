@@ -19,7 +19,7 @@ BROADCAST_ROWS = 200_000
 def add_from_text(df: DataFrame, text: str, fields: str, convert: Callable[..., list], also: tuple = ()) -> DataFrame:
     """Add the columns ``fields`` (as a schema text) that ``convert`` makes of column ``text``.
 
-    ``convert`` gets about two megabytes of texts (or one longer text) at a
+    ``convert`` gets about half a megabyte of texts (or one longer text) at a
     time, nulls as empty texts, so a task's memory follows its longest text;
     the columns named in ``also`` come as further arrays.  Columns of ``df``
     with the names of new ones are replaced.
@@ -54,17 +54,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def rows_from_text(df: DataFrame, key: str, text: str, schema: str, convert: Callable[[pa.Array], tuple]) -> DataFrame:
+def rows_from_text(df: DataFrame, key: str, text: str, schema: str, convert: Callable[[pa.Array], tuple],
+                   chosen: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
     """Any number of rows for each text: ``key`` and the columns of ``schema``.
 
     ``convert`` gets texts as in :func:`add_from_text` and returns the text
-    that each row comes from, then one array for each column.
+    that each row comes from, then one array for each column.  ``chosen`` tells
+    by their keys which texts to take, by default all.
     """
     new = StructType.fromDDL(schema)
     source = df.select(F.col(key), F.col(text).cast("string").alias("_source_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if chosen:
+                batch = batch.filter(chosen(batch.column(0)))
             for row, part in text_groups(batch.column(1)):
                 owner, *columns = convert(part)
                 keys = batch.column(0).slice(row, len(part)).take(pa.array(owner))

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -119,7 +119,7 @@ def _line_sets(texts: pa.Array) -> tuple:
 def _matchable(texts: pa.Array, frequent: Frequent) -> tuple:
     """Lines with a part among their first ones that may occur elsewhere; equal lines always have one.
 
-    Gives the text, number, identity, size and parities of each, these parts, and the common ones among them.
+    Gives the text, number, identity, size and parities of each, the rare ones of these parts, and the common ones.
     """
     text_of, number, identity, words, start, size = _line_sets(texts)
     differ, lines, keys, levels = _most_different(size), [text_of[:0]], [words[:0]], [np.zeros(0, np.int8)]
@@ -146,7 +146,7 @@ def _matchable(texts: pa.Array, frequent: Frequent) -> tuple:
     parities = _parities(words, start) if len(start) else [pa.array([], pa.int64())] * 2
     return (text_of[kept], pa.array(number[kept].astype(np.int32)), pa.array(identity[kept].view(np.int64)),
             pa.array(size[kept].astype(np.int32)), *[p.filter(pa.array(kept)) for p in parities],
-            lists(np.ones(len(part), bool)), lists(common))
+            lists(~common), lists(common))
 
 
 def _marks(hashes: DataFrame) -> np.ndarray:
@@ -209,11 +209,11 @@ def _with_earlier_match(pairs: DataFrame, distinct: DataFrame, docs: DataFrame,
     lines = context.broadcast(_marks(wanted.withColumnRenamed("line", "hash")))
     rows = context.broadcast(_marks(distinct.join(wanted, "line", "left_semi").select(F.col("first._row").alias("hash"))))
 
-    @F.arrow_udf(BooleanType())
     def needed(row: pa.Array) -> pa.Array:
         return pa.array(_marked(row.to_numpy(zero_copy_only=False).view(np.uint64), rows.value))
 
-    sets = _stored(rows_from_text(docs.where(needed("_row")), "_row", text, "line bigint, set binary", lambda texts: _marked_sets(texts, lines.value))
+    # Rows are chosen where their texts are read: a filter of its own would hold a second Python worker for each task.
+    sets = _stored(rows_from_text(docs, "_row", text, "line bigint, set binary", lambda texts: _marked_sets(texts, lines.value), needed)
                    .groupBy("line").agg(F.first("set").alias("set")))
     for side in ("line", "other"):
         pairs = pairs.join(sets.select(F.col("line").alias(side), F.col("set").alias(f"_{side}")), side)
@@ -233,23 +233,27 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """
     frequent = count_keys(docs, text, _all_parts, LEVELS, depth=1, width_bits=width_bits)
     known = docs.sparkSession.sparkContext.broadcast(frequent)
-    schema = "number int, line bigint, size int, low bigint, high bigint, parts array<bigint>, common array<bigint>"
+    schema = "number int, line bigint, size int, low bigint, high bigint, rare array<bigint>, common array<bigint>"
     lines = _stored(rows_from_text(docs.select(F.struct(F.col(key).alias("key"), "_row").alias("_of"), text), "_of", text, schema,
                                    lambda texts: _matchable(texts, known.value)))
     known.destroy()
     facts = ("size", *PARITIES)
     # Lines are put in order by their first key and number there, equal ones by their identity.
     distinct = _stored(lines.groupBy("line").agg(F.min(F.struct("_of.key", "number", "_of._row")).alias("first"),
-                                                 *[F.first(c).alias(c) for c in (*facts, "parts", "common")]))
+                                                 *[F.first(c).alias(c) for c in (*facts, "rare", "common")]))
 
-    def sharing(parts: str, name: str) -> DataFrame:
-        return distinct.select(F.explode(parts).alias("part"), F.struct("first.key", "first.number", "line", *facts).alias(name))
-
-    pivots = sharing("common", "pivot").groupBy("part").agg(F.min("pivot").alias("pivot"))
-    met = sharing("common", "mine").join(pivots, "part").where("mine.line != pivot.line").where(_possible("mine", "pivot"))
+    described = distinct.select("line", F.struct("first.key", "first.number", "line", *facts).alias("mine"), "common")
+    common = described.select(F.explode("common").alias("part"), "mine")
+    pivots = common.groupBy("part").agg(F.min("mine").alias("pivot"))
+    met = common.join(pivots, "part").where("mine.line != pivot.line").where(_possible("mine", "pivot"))
     near = _with_earlier_match(met.select("mine.line", F.col("pivot.line").alias("other")), distinct, docs, text)
-    mine = sharing("parts", "mine").join(near, F.col("mine.line") == near["line"], "left_anti")
-    further = (mine.join(sharing("parts", "other"), "part").where(_possible("mine", "other"))
+    # Most rare parts have one line only, whatever the sketch could tell: they go before anything else is known of their lines.
+    # The sketch bounds how many lines a rare part has.
+    met = (distinct.select(F.explode("rare").alias("part"), "line").withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy("part")))
+           .where("_lines > 1").select("part", "line"))
+    sharing = _stored(met.join(described, "line").select("part", "mine").union(common))
+    mine = sharing.join(near, F.col("mine.line") == near["line"], "left_anti")
+    further = (mine.join(sharing.withColumnRenamed("mine", "other"), "part").where(_possible("mine", "other"))
                .where("struct(other.key, other.number, other.line) < struct(mine.key, mine.number, mine.line)"))
     near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), distinct, docs, text)).distinct()
     place = F.struct("_of", "number")

@@ -22,7 +22,7 @@ DEPTH = 2
 WIDTH_BITS = 27
 # Counters merged at a time, and keys that a task gathers before it passes them on.
 SLICE_BITS = 20
-HELD_KEYS = 2 << 20
+HELD_KEYS = 1 << 20
 
 
 def _cells(keys: np.ndarray, row: int, width_bits: int) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken in groups of about this many bytes, and hashed in pieces of that size.
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

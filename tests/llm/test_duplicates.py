@@ -112,6 +112,19 @@ def test_unlike_lines_of_the_same_words_are_seldom_compared():
     assert sum(n * (n - 1) // 2 for n in shared.values()) < 3 * len(found)
 
 
+def test_parts_of_a_single_line_are_not_joined(spark, monkeypatch):
+    # Every part looks repeated, as on input with many more parts than the sketch has counters.
+    monkeypatch.setattr(lines, "LEVELS", (1, 64, 1024))
+    stored = []
+    monkeypatch.setattr(lines, "_stored", lambda df, store=lines._stored: stored.append(store(df)) or stored[-1])
+    first = "one two three four five six seven eight nine"
+    docs = texts.frame(spark, [(1, first), (2, first.replace("five", "other")), (3, "a line that nothing else is like")])
+    kept = {r.doc_id: r.kept_text for r in without_repeated_lines(docs, width_bits=20).collect()}
+    assert kept == {1: first, 2: "", 3: "a line that nothing else is like"}
+    joined = next(table for table in stored if table.columns == ["part", "mine"])
+    assert {r["count"] for r in joined.groupBy("part").count().collect()} == {2}
+
+
 def test_passages_equal_counting_all_windows(spark):
     rows, length = texts.copies(seed=5), 6
     split = {k: texts.words(t) for k, t in rows}

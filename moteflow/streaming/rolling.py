@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moteflow.functions.lines import tag_topic_record
 from moteflow.functions.timeparts import MICROS_PER_SECOND, seconds
 from moteflow.session import child_names
+from moteflow.sources.sinks import write_text_files
 from moteflow.streaming.ingest import DEFAULT_TRIGGER, with_trigger
 from moteflow.streaming.topics import FEED_TOPICS
 
@@ -122,9 +123,9 @@ class RollingFiles:
         if last is not None:
             records = records.unionByName(self._lines(spark, last).where("open").select(records.columns))
         with_files(records, self.span).write.mode("overwrite").parquet(f"{self.path}/lines/batch_id={batch_id}")
-        folders = ("open", *SOURCE, "file_no")
-        (self._lines(spark, batch_id).repartition(*folders).sortWithinPartitions(*folders, "offset", "append_time")
-         .select(*folders, "line").write.mode("overwrite").partitionBy(*folders).text(f"{self.path}/landing/batch_id={batch_id}"))
+        folders = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in ("open", *SOURCE, "file_no")]
+        write_text_files(self._lines(spark, batch_id).withColumn("path", F.concat_ws("/", *folders, F.lit("part-0.txt"))),
+                         f"{self.path}/landing/batch_id={batch_id}", "offset", "append_time")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per landing file, those still open included."""

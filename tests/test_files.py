@@ -65,3 +65,17 @@ def test_sinks_export(spark, tmp_path):
                                "space_id long, sensor_id long, x double, y double, municipality int, privacy string")
     sinks.write_listing(df, str(tmp_path / "l"))
     assert spark.read.text(str(tmp_path / "l")).first().value == "1 2 0.5 1.0  "
+
+
+def test_small_text_files_are_whole_and_replaced(spark, tmp_path):
+    rows = [(f"gate-{i % 2}/file-{i % 5}.txt", 100 - i, f"line {i}\r") for i in range(100)] + [(None, 0, "of no file")]
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        for _ in range(2):
+            sinks.write_text_files(spark.createDataFrame(rows, "path string, at int, line string"), str(tmp_path), "at")
+    finally:
+        spark.conf.set(key, before)
+    found = {str(p.relative_to(tmp_path)): p.read_bytes().decode().split("\n")[:-1] for p in tmp_path.rglob("*") if p.is_file()}
+    assert found == {name: [line for n, _, line in reversed(rows) if n == name] for name, _, _ in rows if name}

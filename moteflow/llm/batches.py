@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moteflow.llm.words import text_groups
-from moteflow.session import checkpoint_root
+from moteflow.session import checkpoint_root, new_work_dir
 
 # Tables of at most this many narrow rows are sent to every executor; larger ones are shuffled.
 BROADCAST_ROWS = 200_000
@@ -45,6 +45,18 @@ def held(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once, compressed, to the shared work folder; its shuffle files go as soon as it is written."""
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = new_work_dir(spark, "stored"), spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)
+
+
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A held table as the small side of a join: broadcast only if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from moteflow.llm.batches import add_from_text, read_table, rows_from_text
+from moteflow.llm.batches import stored as _stored
 from moteflow.llm.sketch import Frequent, count_keys
 from moteflow.llm.words import line_ranges, mix, shared, split_words, word_hashes
-from moteflow.session import new_work_dir
 
 PERCENT = 80
-# Words in a cell, on average, at most.
-CELL_WORDS = 2
+# Words in a cell, on average, at most: fewer make parts that unlike lines share by chance, more leave long lines few rare parts.
+CELL_WORDS = 3
 # Counts that separate rare from common parts.
 LEVELS = (2, 64, 1024)
 SKETCH_BITS = 26
@@ -191,13 +191,6 @@ def _possible(a: str, b: str) -> Column:
             & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written once, compressed, to the shared work folder."""
-    path = new_work_dir(df.sparkSession, "lines")
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _with_earlier_match(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """The distinct ``line`` of pairs (``line``, ``other``) that are alike, by their full sets.
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moteflow.llm.batches import stored
 from moteflow.llm.words import mix, text_groups
 
 DEPTH = 2
@@ -75,9 +76,18 @@ def count_keys(docs: DataFrame, text: str, keys_of: Callable[[pa.Array], np.ndar
         yield flush()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, counts = None, None
+        at, counts, held, size = None, None, [], 0
+
+        def add() -> None:
+            nonlocal size
+            # One count over many cells: each goes through all counters of the slice.
+            counts[:] += np.bincount(np.concatenate(held), minlength=1 << SLICE_BITS)
+            held.clear()
+            size = 0
 
         def bits() -> pa.RecordBatch:
+            if held:
+                add()
             planes = [np.packbits(counts >= t, bitorder="little").tobytes() for t in thresholds]
             return pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([planes], pa.list_(pa.binary()))], ["slice", "planes"])
 
@@ -87,7 +97,10 @@ def count_keys(docs: DataFrame, text: str, keys_of: Callable[[pa.Array], np.ndar
                     if counts is not None:
                         yield bits()
                     at, counts = number, np.zeros(1 << SLICE_BITS, np.int64)
-                counts += np.bincount(np.frombuffer(cells.as_buffer(), "<u4"), minlength=1 << SLICE_BITS)
+                held.append(np.frombuffer(cells.as_buffer(), "<u4"))
+                size += len(held[-1])
+                if size >= HELD_KEYS:
+                    add()
         if counts is not None:
             yield bits()
 
@@ -95,7 +108,7 @@ def count_keys(docs: DataFrame, text: str, keys_of: Callable[[pa.Array], np.ndar
              .repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, "slice int, planes array<binary>"))
     size = 1 << SLICE_BITS - 3
     planes = [np.zeros(depth * slices * size, np.uint8) for _ in thresholds]
-    for row in parts.toLocalIterator():
+    for row in stored(parts).toLocalIterator():
         for plane, found in zip(planes, row["planes"]):
             plane[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(found, np.uint8)
     return Frequent(planes, depth, width_bits)

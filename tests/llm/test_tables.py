@@ -1,9 +1,12 @@
 """Mixing, sharding and search over whole tables."""
 
+import time
+
 import numpy as np
 import texts
 from pyspark.sql import functions as F
 
+from moteflow.llm.batches import stored
 from moteflow.llm.mixing import mix_sources, mixed_texts, word_count
 from moteflow.llm.neighbours import Centroids, nearest
 from moteflow.llm.sharding import hilbert_index, hilbert_shards
@@ -94,3 +97,16 @@ def test_lists_near_a_very_common_vector_are_read():
         best = others[np.argsort(-(made[others] @ query))[:20]]
         hits += sum(bool(np.isin(lists[i], read).any()) for i in best)
     assert hits >= 0.95 * 20 * len(queries)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 7

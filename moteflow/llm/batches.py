@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moteflow.llm.words import text_groups
-from moteflow.session import checkpoint_root, new_work_dir
+from moteflow.session import checkpoint_root, delete_made, new_work_dir
 
 # Tables of at most this many narrow rows are sent to every executor; larger ones are shuffled.
 BROADCAST_ROWS = 200_000
@@ -45,16 +45,39 @@ def held(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once, compressed, to the shared work folder; its shuffle files go as soon as it is written."""
+def _write(df: DataFrame, path: str) -> None:
+    """Add ``df`` to the table at ``path``, compressed; its shuffle files go as soon as it is written."""
     spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    path, before = new_work_dir(spark, "stored"), spark.conf.get(setting)
+    before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.mode("append").option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(setting, before)
-    return spark.read.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed and written once to the shared work folder."""
+    path = new_work_dir(df.sparkSession, "stored")
+    _write(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WorkTables:
+    """Tables of one job, in a new folder; each can be deleted as soon as nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.folder = spark, new_work_dir(spark, label)
+
+    def write(self, name: str, *parts: DataFrame) -> DataFrame:
+        """One table of all ``parts``, computed one after the other, so that only one has shuffle files at a time."""
+        for part in parts:
+            _write(part, f"{self.folder}/{name}")
+        return self.spark.read.schema(parts[0].schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            delete_made(self.spark, f"{self.folder}/{name}")
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

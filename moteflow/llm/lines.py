@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from moteflow.llm.batches import add_from_text, read_table, rows_from_text
-from moteflow.llm.batches import stored as _stored
+from moteflow.llm.batches import WorkTables, add_from_text, read_table, rows_from_text
 from moteflow.llm.sketch import Frequent, count_keys
 from moteflow.llm.words import line_ranges, mix, shared, split_words, word_hashes
 
@@ -41,6 +40,8 @@ COMMON_LEVEL = 2
 # Lines and rows whose sets are needed are marked by so many bits of their hash; a few others are read as well.
 MARK_BITS = 24
 PARITIES = ("low", "high")
+# Shares of lines and parts that are shuffled one after the other; a power of two.
+SLICES = 4
 
 
 def _level(size: np.ndarray) -> np.ndarray:
@@ -191,13 +192,12 @@ def _possible(a: str, b: str) -> Column:
             & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))))
 
 
-def _with_earlier_match(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """The distinct ``line`` of pairs (``line``, ``other``) that are alike, by their full sets.
+def _with_earlier_match(work: WorkTables, pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str, name: str) -> DataFrame:
+    """The distinct ``line`` of pairs (``line``, ``other``) that are alike, by their full sets, as the table ``name``.
 
     These are made again from the texts, of the rows where such lines stand first.
     """
     context = docs.sparkSession.sparkContext
-    pairs = _stored(pairs.distinct())
     wanted = pairs.select("line").union(pairs.select("other")).distinct()
     lines = context.broadcast(_marks(wanted.withColumnRenamed("line", "hash")))
     rows = context.broadcast(_marks(distinct.join(wanted, "line", "left_semi").select(F.col("first._row").alias("hash"))))
@@ -206,13 +206,20 @@ def _with_earlier_match(pairs: DataFrame, distinct: DataFrame, docs: DataFrame,
         return pa.array(_marked(row.to_numpy(zero_copy_only=False).view(np.uint64), rows.value))
 
     # Rows are chosen where their texts are read: a filter of its own would hold a second Python worker for each task.
-    sets = _stored(rows_from_text(docs, "_row", text, "line bigint, set binary", lambda texts: _marked_sets(texts, lines.value), needed)
-                   .groupBy("line").agg(F.first("set").alias("set")))
-    for side in ("line", "other"):
-        pairs = pairs.join(sets.select(F.col("line").alias(side), F.col("set").alias(f"_{side}")), side)
+    sets = work.write("sets", rows_from_text(docs, "_row", text, "line bigint, set binary", lambda texts: _marked_sets(texts, lines.value), needed)
+                      .groupBy("line").agg(F.first("set").alias("set")))
     lines.destroy()
     rows.destroy()
-    return _stored(pairs.where(_alike("_line", "_other")).select("line").distinct())
+    for side in ("line", "other"):
+        pairs = pairs.join(sets.select(F.col("line").alias(side), F.col("set").alias(f"_{side}")), side)
+    found = work.write(name, pairs.where(_alike("_line", "_other")).select("line").distinct())
+    work.drop("sets")
+    return found
+
+
+def _slice(column: str, number: int) -> Column:
+    """Whether a hash belongs to this one of ``SLICES`` equal shares of all hashes."""
+    return F.col(column).bitwiseAND(SLICES - 1) == number
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", width_bits: int = SKETCH_BITS) -> DataFrame:
@@ -223,37 +230,53 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     of a large group; then all others are compared that share any part.
     Tables hold the few first parts of each distinct line; whole sets are made
     only of lines in pairs that sizes and parities allow.
+
+    Lines are put together, and rare parts are joined, one slice of their hashes
+    after the other, and each table goes after its last use.  So the disk never
+    holds more than a slice of what the joins shuffle.
     """
-    frequent = count_keys(docs, text, _all_parts, LEVELS, depth=1, width_bits=width_bits)
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    known = docs.sparkSession.sparkContext.broadcast(count_keys(docs, text, _all_parts, LEVELS, depth=1, width_bits=width_bits))
+    work = WorkTables(docs.sparkSession, "lines")
     schema = "number int, line bigint, size int, low bigint, high bigint, rare array<bigint>, common array<bigint>"
-    lines = _stored(rows_from_text(docs.select(F.struct(F.col(key).alias("key"), "_row").alias("_of"), text), "_of", text, schema,
-                                   lambda texts: _matchable(texts, known.value)))
+    lines = work.write("lines", rows_from_text(docs.select(F.struct(F.col(key).alias("key"), "_row").alias("_of"), text), "_of", text, schema,
+                                               lambda texts: _matchable(texts, known.value)))
     known.destroy()
     facts = ("size", *PARITIES)
     # Lines are put in order by their first key and number there, equal ones by their identity.
-    distinct = _stored(lines.groupBy("line").agg(F.min(F.struct("_of.key", "number", "_of._row")).alias("first"),
-                                                 *[F.first(c).alias(c) for c in (*facts, "rare", "common")]))
+    distinct = work.write("distinct", *[
+        lines.where(_slice("line", n)).groupBy("line").agg(F.min(F.struct("_of.key", "number", "_of._row")).alias("first"),
+                                                           *[F.first(c).alias(c) for c in (*facts, "rare", "common")])
+        for n in range(SLICES)])
+    places = work.write("places", lines.select(F.struct("_of", "number").alias("place"), "line"))
+    work.drop("lines")
 
     described = distinct.select("line", F.struct("first.key", "first.number", "line", *facts).alias("mine"), "common")
     common = described.select(F.explode("common").alias("part"), "mine")
     pivots = common.groupBy("part").agg(F.min("mine").alias("pivot"))
     met = common.join(pivots, "part").where("mine.line != pivot.line").where(_possible("mine", "pivot"))
-    near = _with_earlier_match(met.select("mine.line", F.col("pivot.line").alias("other")), distinct, docs, text)
-    # Most rare parts have one line only, whatever the sketch could tell: they go before anything else is known of their lines.
-    # The sketch bounds how many lines a rare part has.
-    met = (distinct.select(F.explode("rare").alias("part"), "line").withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy("part")))
-           .where("_lines > 1").select("part", "line"))
-    sharing = _stored(met.join(described, "line").select("part", "mine").union(common))
-    mine = sharing.join(near, F.col("mine.line") == near["line"], "left_anti")
-    further = (mine.join(sharing.withColumnRenamed("mine", "other"), "part").where(_possible("mine", "other"))
-               .where("struct(other.key, other.number, other.line) < struct(mine.key, mine.number, mine.line)"))
-    near = near.union(_with_earlier_match(further.select("mine.line", F.col("other.line").alias("other")), distinct, docs, text)).distinct()
-    place = F.struct("_of", "number")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first"))
-    later = (lines.select(place.alias("_place"), "line").join(firsts, "line")
-             .join(near.withColumn("_near", F.lit(True)), "line", "left").where(F.col("_near") | (F.col("_place") != F.col("first"))))
-    return later.groupBy(F.col("_place._of._row").alias("_row")).agg(F.collect_set("_place.number").alias("_later"))
+    pairs = work.write("pivots", met.select("mine.line", F.col("pivot.line").alias("other")).distinct())
+    near = _with_earlier_match(work, pairs, distinct, docs, text, "near")
+
+    for n in range(SLICES):
+        # Most rare parts have one line only, whatever the sketch could tell: they go before anything else is known of their lines.
+        # The sketch bounds how many lines a rare part has.
+        met = (distinct.select(F.explode("rare").alias("part"), "line").where(_slice("part", n))
+               .withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("_lines > 1").select("part", "line"))
+        sharing = work.write(f"sharing{n}", met.join(described, "line").select("part", "mine").union(common.where(_slice("part", n))))
+        mine = sharing.join(near, F.col("mine.line") == near["line"], "left_anti")
+        further = (mine.join(sharing.withColumnRenamed("mine", "other"), "part").where(_possible("mine", "other"))
+                   .where("struct(other.key, other.number, other.line) < struct(mine.key, mine.number, mine.line)"))
+        pairs = work.write("further", further.select("mine.line", F.col("other.line").alias("other")).distinct())
+        work.drop(f"sharing{n}")
+    near = near.union(_with_earlier_match(work, pairs.distinct(), distinct, docs, text, "nearer")).distinct()
+    work.drop("distinct", "pivots", "further")
+
+    firsts = places.groupBy("line").agg(F.min("place").alias("first"))
+    later = (places.join(firsts, "line").join(near.withColumn("_near", F.lit(True)), "line", "left")
+             .where(F.col("_near") | (F.col("place") != F.col("first"))))
+    found = work.write("later", later.groupBy(F.col("place._of._row").alias("_row")).agg(F.collect_set("place.number").alias("_later")))
+    work.drop("places", "near", "nearer")
+    return found
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

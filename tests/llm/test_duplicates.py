@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from moteflow.llm import lines
 from moteflow.llm.lines import without_repeated_lines
 from moteflow.llm.near import distinct_documents, near_duplicates
 from moteflow.llm.passages import without_repeats
+from moteflow.session import checkpoint_root
 
 
 def shingles(words, length):
@@ -115,14 +118,31 @@ def test_unlike_lines_of_the_same_words_are_seldom_compared():
 def test_parts_of_a_single_line_are_not_joined(spark, monkeypatch):
     # Every part looks repeated, as on input with many more parts than the sketch has counters.
     monkeypatch.setattr(lines, "LEVELS", (1, 64, 1024))
-    stored = []
-    monkeypatch.setattr(lines, "_stored", lambda df, store=lines._stored: stored.append(store(df)) or stored[-1])
+    joined, write = [], lines.WorkTables.write
+
+    def watched(work, name, *parts):
+        table = write(work, name, *parts)
+        if table.columns == ["part", "mine"]:
+            joined.extend(r.part for r in table.collect())
+        return table
+
+    monkeypatch.setattr(lines.WorkTables, "write", watched)
     first = "one two three four five six seven eight nine"
     docs = texts.frame(spark, [(1, first), (2, first.replace("five", "other")), (3, "a line that nothing else is like")])
     kept = {r.doc_id: r.kept_text for r in without_repeated_lines(docs, width_bits=20).collect()}
     assert kept == {1: first, 2: "", 3: "a line that nothing else is like"}
-    joined = next(table for table in stored if table.columns == ["part", "mine"])
-    assert {r["count"] for r in joined.groupBy("part").count().collect()} == {2}
+    assert set(Counter(joined).values()) == {2}
+
+
+def test_line_dedup_keeps_no_table_but_its_result(spark):
+    def tables():
+        return {path.parent for path in Path(urlparse(checkpoint_root(spark)).path).rglob("part-*.parquet")}
+
+    before, rows = tables(), texts.copies(seed=6)
+    found = without_repeated_lines(texts.frame(spark, rows), width_bits=20)
+    assert found.count() == len(rows)
+    # The sketch of common parts, and the numbers of the lines to remove.
+    assert len(tables() - before) == 2
 
 
 def test_passages_equal_counting_all_windows(spark):
